@@ -12,17 +12,12 @@ plaintext ever crosses into Python.
 
 from __future__ import annotations
 
-import os
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType
 
 from sealwright.functions import envelope as env
+from sealwright.functions.udfs import DATA_KEY_BYTES, fresh_data_key
 
-DATA_KEY_BYTES = 32
 ENABLED = "Enabled"
 
 # Reasons a key reference cannot encrypt, in the order they are checked.
@@ -40,18 +35,6 @@ class KeyUnavailableError(RuntimeError):
         self.reason = reason
 
 
-def _fresh_data_keys(skip: pd.Series) -> pd.Series:
-    """One fresh 256-bit data key per row from os.urandom; NULL where ``skip`` is true."""
-    pool = os.urandom(DATA_KEY_BYTES * len(skip))
-    return pd.Series(
-        [None if s else pool[i * DATA_KEY_BYTES:(i + 1) * DATA_KEY_BYTES] for i, s in enumerate(skip)],
-        dtype=object,
-    )
-
-
-fresh_data_key = pandas_udf(_fresh_data_keys, BinaryType()).asNondeterministic()
-
-
 def reference_matches(reference: Column) -> Column:
     """Catalogue rows named by ``reference`` through key_id, alias or key_path, byte-exact."""
     return (F.col("key_id") == reference) | (F.col("alias") == reference) | (F.col("key_path") == reference)

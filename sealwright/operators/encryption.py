@@ -188,10 +188,7 @@ def decrypt_column(
     proves nothing about integrity; the GCM-wrapped data key is the only authenticated part.
     """
     c = F.col(column)
-    master = keys.master_key_column(master_keys, key_reference)
-    decoded, w, ok = _parsed(c)
-    data_key = F.when(ok & (w == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(decoded, w), master))
-    plain = env.cbc_decrypt(env.iv_and_ciphertext_part(decoded, w), data_key)
+    ok, data_key, _, plain = _open_parts(c, keys.any_master_key_column(master_keys, key_reference))
     state = (
         F.when(c.isNull(), F.lit(STATUS_NULL))
         .when(~ok, F.lit(STATUS_MALFORMED))
@@ -212,3 +209,127 @@ def decrypt_column(
 def null_key_rows(df: DataFrame, column: str = "id") -> DataFrame:
     """Rows whose identifier is NULL, to confirm that their encrypted value is NULL as well."""
     return df.filter(F.col(column).isNull())
+
+
+def _open_parts(column: Column, master: Column) -> tuple[Column, Column, Column, Column]:
+    """(well_formed, data_key, iv_and_ciphertext, plaintext) of an envelope under a master key."""
+    decoded, w, ok = _parsed(column)
+    data_key = F.when(ok & (w == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(decoded, w), master))
+    block = F.when(ok, env.iv_and_ciphertext_part(decoded, w))
+    return ok, data_key, block, env.cbc_decrypt(block, data_key)
+
+
+def rewrap_column(
+    df: DataFrame,
+    master_keys: DataFrame,
+    old_reference: str,
+    new_reference: str,
+    column: str = "encrypted_id",
+) -> DataFrame:
+    """Key rotation by rewrapping: each envelope keeps its IV and ciphertext bytes, and its data key is
+    unwrapped with the old master key and wrapped again under the new one.
+
+    No plaintext is read.  Any non-NULL value whose wrapped key does not open under the old key fails
+    the whole evaluation, so a caller that writes the result publishes all rows or none.
+    """
+    keys.check_key(master_keys, new_reference)
+    old = keys.any_master_key_column(master_keys, old_reference)
+    new = keys.master_key_column(master_keys, new_reference)
+    c = F.col(column)
+    _, data_key, block, _ = _open_parts(c, old)
+    staged = df.withColumn("__sw_dk", data_key).withColumn("__sw_block", block)
+    dk = F.col("__sw_dk")
+    rewrapped = env.one_line_base64(
+        env.envelope_bytes(env.gcm_wrap(dk, new), F.col("__sw_block"), env.gcm_wrapped_length_prefix(dk))
+    )
+    value = (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(dk.isNull(), F.raise_error(F.lit("an envelope does not open under the old master key")))
+        .otherwise(rewrapped)
+    )
+    return staged.withColumn(column, value.cast("string")).drop("__sw_dk", "__sw_block")
+
+
+def reencrypt_column(
+    df: DataFrame,
+    master_keys: DataFrame,
+    old_reference: str,
+    new_reference: str,
+    column: str = "encrypted_id",
+) -> DataFrame:
+    """Key rotation by re-encryption: open each envelope with the old key and seal its plaintext again
+    under the new key with a fresh data key and IV.
+
+    The plaintext stays inside the plan (no plaintext column is needed or added).  Any non-NULL value that
+    does not open fails the whole evaluation before anything can be written.
+    """
+    old = keys.any_master_key_column(master_keys, old_reference)
+    c = F.col(column)
+    _, _, _, plain = _open_parts(c, old)
+    opened = df.withColumn(
+        "__sw_plain",
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(plain.isNull(), F.raise_error(F.lit("an envelope does not open under the old master key")))
+        .otherwise(plain.cast("string")),
+    )
+    sealed = encrypt_column(opened, master_keys, new_reference, column="__sw_plain", output=column)
+    return sealed.drop("__sw_plain")
+
+
+def repair_envelopes(
+    df: DataFrame,
+    master_keys: DataFrame,
+    key_reference: str,
+    id_column: str = "id",
+    column: str = "encrypted_id",
+    flag: str = "repaired",
+) -> DataFrame:
+    """Replace every value that is not a well-formed envelope: Base64 fallbacks, malformed values and
+    missing envelopes get a fresh envelope of the id; rows without an id get NULL.  Well-formed
+    envelopes keep their stored bytes.  ``flag`` says whether the row's value changed class.
+    """
+    keys.check_key(master_keys, key_reference)
+    cls = envelope_class(F.col(id_column), F.col(column))
+    tagged = df.withColumn("__sw_class", cls)
+    needs = (F.col("__sw_class") != F.lit("envelope")) & F.col(id_column).isNotNull()
+    # Only rows needing repair carry the id into encryption, so good rows draw no data key.
+    staged = tagged.withColumn("__sw_plain", F.when(needs, F.col(id_column)))
+    sealed = encrypt_column(staged, master_keys, key_reference, column="__sw_plain", output="__sw_new")
+    value = (
+        F.when(F.col("__sw_class") == F.lit("envelope"), F.col(column))
+        .when(F.col(id_column).isNull(), F.lit(None).cast("string"))
+        .otherwise(F.col("__sw_new"))
+    )
+    repaired = (F.col("__sw_class") != F.lit("envelope")) & ~(
+        F.col(id_column).isNull() & (F.col("__sw_class") == F.lit("null"))
+    )
+    out = sealed.withColumn(flag, repaired).withColumn(column, value)
+    return out.drop("__sw_class", "__sw_plain", "__sw_new")
+
+
+def verify_sample(
+    df: DataFrame,
+    master_keys: DataFrame,
+    key_reference: str,
+    sample_size: int = 1000,
+    id_column: str = "id",
+    column: str = "encrypted_id",
+) -> DataFrame:
+    """Open a uniform random sample (without replacement) of non-NULL envelopes and compare with the id.
+
+    Each row gets an independent random number and the ``sample_size`` smallest are kept, which Spark
+    plans as a per-partition take-ordered plus a merge of ``sample_size`` rows per partition, so the
+    sample is exact and uniform without a pass to count the table first.
+    """
+    drawn = (
+        df.filter(F.col(column).isNotNull())
+        .select(id_column, column)
+        .withColumn("__sw_u", F.rand())
+        .orderBy("__sw_u")
+        .limit(sample_size)
+    )
+    opened = decrypt_column(drawn, master_keys, key_reference, column=column, output="__sw_plain", status=None)
+    return opened.agg(
+        F.count(F.lit(1)).alias("n_checked"),
+        F.count_if(~F.col("__sw_plain").eqNullSafe(F.col(id_column))).alias("n_mismatch"),
+    )

@@ -190,22 +190,12 @@ def refresh_table(
         spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{new_location}'")
         spark.catalog.refreshTable(name)
     finally:
-        # Only the catalog entry goes; the staged folder now backs the target (or is left for retention).
-        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}") if False else _forget_table(spark, staging)
+        # The staging table was created with a LOCATION, so it is external: dropping it removes only the
+        # catalog entry, and the folder (which now backs the target) stays.
+        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
     return new_location
 
 
-def _forget_table(spark: SparkSession, name: str) -> None:
-    """Remove a staging table's catalog entry without deleting its files.
-
-    The staging table is turned into an external table first, so dropping it keeps the folder that
-    the target now reads.
-    """
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ('EXTERNAL' = 'TRUE')")
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-
-
 # ---------------------------------------------------------------- JDBC
 
 
@@ -257,7 +247,7 @@ def connection_report(connections: DataFrame) -> DataFrame:
     """Per named connection: usable when host, port, jdbc_url and secret_ref are set and non-empty."""
     def absent(c: str):
         col = F.col(c)
-        return col.isNull() | (F.trim(col.cast("string")) == "") if c != "port" else col.isNull()
+        return col.isNull() | (col.cast("string") == "") if c != "port" else col.isNull()
 
     missing = F.concat_ws(",", *[F.when(absent(c), F.lit(c)) for c in CONNECTION_FIELDS])
     return connections.select(
@@ -286,7 +276,7 @@ def read_named_connection(
     if not rows:
         raise LookupError("unknown connection")
     conn = rows[0]
-    lacking = [f for f in CONNECTION_FIELDS if conn[f] is None or str(conn[f]).strip() == ""]
+    lacking = [f for f in CONNECTION_FIELDS if conn[f] is None or str(conn[f]) == ""]
     if lacking:
         raise LookupError(f"connection lacks: {','.join(lacking)}")
     props = jdbc_properties(conn["user_name"], secrets(conn["secret_ref"]))
