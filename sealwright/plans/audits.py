@@ -176,6 +176,10 @@ def inspect_encrypted_load(spark: SparkSession, folder: str) -> DataFrame:
     )
     n_source = source.agg(F.count(F.lit(1)).alias("n_source_rows"))
     n_preview = preview.agg(F.count(F.lit(1)).alias("n_preview_rows"))
-    return n_source.crossJoin(counts).crossJoin(n_preview).select(
-        "n_source_rows", "n_target_rows", "n_preview_rows", "n_null_envelopes"
+    # Each single-row aggregate enters as a scalar subquery, so no join is planned.
+    return counts.select(
+        n_source.scalar().alias("n_source_rows"),
+        "n_target_rows",
+        n_preview.scalar().alias("n_preview_rows"),
+        "n_null_envelopes",
     )

@@ -216,13 +216,14 @@ def _sql_literal(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def range_predicates(column: str, bounds: Sequence[str]) -> list[str]:
+def range_predicates(column: str, bounds: Sequence[str], column_sql: str | None = None) -> list[str]:
     """WHERE clauses splitting a text column into len(bounds) + 1 ranges that cover every value once.
 
     The first range also takes NULL, so the union of the ranges equals the full table for any sorted
-    bounds, whatever collation the database uses.
+    bounds, whatever collation the database uses.  ``column_sql`` replaces the quoted column name where
+    the database needs an expression to compare it (a CAST of a CLOB column, for instance).
     """
-    col = '"' + column.replace('"', '""') + '"'
+    col = column_sql if column_sql is not None else '"' + column.replace('"', '""') + '"'
     b = sorted(set(bounds))
     if not b:
         return ["1=1"]
@@ -234,10 +235,45 @@ def range_predicates(column: str, bounds: Sequence[str]) -> list[str]:
 
 
 def read_jdbc_ranges(
-    spark: SparkSession, url: str, table: str, column: str, bounds: Sequence[str], properties: Mapping[str, str]
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    bounds: Sequence[str],
+    properties: Mapping[str, str],
+    column_sql: str | None = None,
 ) -> DataFrame:
     """Parallel JDBC read, one task per range of a text key column (see ``range_predicates``)."""
-    return spark.read.jdbc(url, table, predicates=range_predicates(column, bounds), properties=dict(properties))
+    predicates = range_predicates(column, bounds, column_sql)
+    return spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties))
+
+
+# Connection settings of a plain JDBC source, with the defaults used when a setting is absent.
+JDBC_DEFAULTS = {"host": "localhost", "port": "5432", "database": "postgres", "user": "postgres", "password": ""}
+
+
+def jdbc_settings(settings: Mapping[str, str | None]) -> dict[str, str]:
+    """host, port, database, user and password from ``settings``, each falling back to its default."""
+    return {k: (settings.get(k) or v) for k, v in JDBC_DEFAULTS.items()}
+
+
+def postgres_url(settings: Mapping[str, str]) -> str:
+    return f"jdbc:postgresql://{settings['host']}:{settings['port']}/{settings['database']}"
+
+
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """One row: table_exists, n_rows, n_columns and the column names in table order, comma-joined."""
+    if not table_exists(spark, name):
+        return spark.createDataFrame(
+            [(False, None, None, None)], "table_exists boolean, n_rows bigint, n_columns int, column_names string"
+        )
+    t = spark.table(name)
+    return t.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(True).alias("table_exists"),
+        "n_rows",
+        F.lit(len(t.columns)).alias("n_columns"),
+        F.lit(",".join(t.columns)).alias("column_names"),
+    )
 
 
 CONNECTION_FIELDS = ("host", "port", "jdbc_url", "secret_ref")
