@@ -48,10 +48,10 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_parquet_folder(df: DataFrame, path: str) -> None:
     """Write a new folder.  Spark's commit protocol publishes files only when the whole job succeeds;
     writing into an existing folder or into any folder the input reads from is refused."""
-    norm = path.rstrip("/")
-    for f in df.inputFiles():
-        if f.rstrip("/").startswith(norm + "/") or norm.startswith(f.rsplit("/", 1)[0].rstrip("/") + "/") \
-                or f.rstrip("/") == norm:
+    norm = _path(path)
+    for f in map(_path, df.inputFiles()):
+        folder = f.rsplit("/", 1)[0]
+        if f.startswith(norm + "/") or norm.startswith(folder + "/") or norm == folder:
             raise TableWriteError("refusing to write into a folder the input reads from")
     df.write.mode("errorifexists").parquet(path)
 
@@ -124,11 +124,17 @@ def ensure_table(spark: SparkSession, source: DataFrame, name: str, extra_column
     return True
 
 
+def _path(uri: str) -> str:
+    """A location without its ``file:`` scheme and with single slashes, for prefix comparisons."""
+    path = re.sub(r"^file:", "", uri)
+    return "/" + path.lstrip("/").rstrip("/") if uri.startswith("file:") or uri.startswith("/") else uri.rstrip("/")
+
+
 def _same_storage(df: DataFrame, spark: SparkSession, name: str) -> bool:
     if not table_exists(spark, name):
         return False
-    location = table_location(spark, name).rstrip("/")
-    return any(f.startswith(location + "/") for f in df.inputFiles())
+    location = _path(table_location(spark, name))
+    return any(_path(f).startswith(location + "/") for f in df.inputFiles())
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
