@@ -188,22 +188,34 @@ def decrypt_column(
     proves nothing about integrity; the GCM-wrapped data key is the only authenticated part.
     """
     c = F.col(column)
-    ok, data_key, _, plain = _open_parts(c, keys.any_master_key_column(master_keys, key_reference))
+    master = keys.any_master_key_column(master_keys, key_reference)
+    decoded, w, ok = _parsed(c)
+    # Each step is its own projection over named columns, so the Base64 decode and the key unwrap run
+    # once per row instead of once per place that uses them.
+    staged = df.withColumn("__sw_bytes", decoded).withColumn("__sw_w", w)
+    b, wl = F.col("__sw_bytes"), F.col("__sw_w")
+    parsed_ok = F.coalesce(env.is_well_formed(b, wl), F.lit(False))
+    staged = staged.withColumn("__sw_ok", parsed_ok).withColumn(
+        "__sw_dk",
+        F.when(F.col("__sw_ok") & (wl == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(b, wl), master)),
+    )
+    staged = staged.withColumn(
+        "__sw_plain",
+        F.when(F.col("__sw_dk").isNotNull(), env.cbc_decrypt(env.iv_and_ciphertext_part(b, wl), F.col("__sw_dk"))),
+    )
     state = (
         F.when(c.isNull(), F.lit(STATUS_NULL))
-        .when(~ok, F.lit(STATUS_MALFORMED))
-        .when(data_key.isNull(), F.lit(STATUS_KEY_ERROR))
-        .when(plain.isNull(), F.lit(STATUS_BAD_CIPHERTEXT))
+        .when(~F.col("__sw_ok"), F.lit(STATUS_MALFORMED))
+        .when(F.col("__sw_dk").isNull(), F.lit(STATUS_KEY_ERROR))
+        .when(F.col("__sw_plain").isNull(), F.lit(STATUS_BAD_CIPHERTEXT))
         .otherwise(F.lit(STATUS_OK))
     )
-    out = df.withColumn("__sealwright_plain", plain).withColumn("__sealwright_state", state)
-    out = out.withColumn(
-        output,
-        F.when(F.col("__sealwright_state") == STATUS_OK, F.col("__sealwright_plain").cast("string")),
+    out = staged.withColumn("__sw_state", state).withColumn(
+        output, F.when(F.col("__sw_state") == STATUS_OK, F.col("__sw_plain").cast("string"))
     )
     if status is not None:
-        out = out.withColumn(status, F.col("__sealwright_state"))
-    return out.drop("__sealwright_plain", "__sealwright_state")
+        out = out.withColumn(status, F.col("__sw_state"))
+    return out.drop("__sw_bytes", "__sw_w", "__sw_ok", "__sw_dk", "__sw_plain", "__sw_state")
 
 
 def null_key_rows(df: DataFrame, column: str = "id") -> DataFrame:

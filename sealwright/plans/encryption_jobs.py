@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sealwright import keys
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption
-from sealwright.plans.common import KEY_CATALOG, SOURCE, TARGET, table, usable_key_ids
+from sealwright.plans.common import KEY_CATALOG, SOURCE, TARGET, source_table, table, usable_key_ids
 from sealwright.sources import scratch
 
 
@@ -27,28 +27,28 @@ def encrypt_source(spark: SparkSession, folder: str, reference: str | None = Non
     """id, name, birthdate and encrypted_id: a fresh data key per row, NULL ids stay NULL."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    return encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref)
+    return encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref)
 
 
 def encrypt_source_run_key(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
     """As ``encrypt_source`` with one data key for the whole run (one wrap; IVs still random per row)."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    return encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref, key_scope="run")
+    return encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref, key_scope="run")
 
 
 def encrypt_source_drop_plaintext(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
     """name, birthdate and encrypted_id: the stored table no longer exposes identifiers."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    return encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref, keep_plaintext=False)
+    return encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref, keep_plaintext=False)
 
 
 def round_trip(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
     """Encrypt id, drop it, open the envelopes again: name, birthdate, decrypted_id."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    sealed = encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref, keep_plaintext=False)
+    sealed = encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref, keep_plaintext=False)
     opened = encryption.decrypt_column(sealed, master_keys, ref, status=None)
     return opened.select("name", "birthdate", "decrypted_id")
 
@@ -57,7 +57,7 @@ def randomization_report(spark: SparkSession, folder: str, reference: str | None
     """Distinct ids against envelopes, distinct envelopes and distinct IVs of one encryption run."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    sealed = encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref)
+    sealed = encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref)
     decoded = env.strict_base64_decode(F.col("encrypted_id"))
     iv = env.iv_part(decoded, env.wrapped_length(decoded))
     return sealed.select("id", "encrypted_id", iv.alias("iv")).agg(
@@ -70,7 +70,7 @@ def randomization_report(spark: SparkSession, folder: str, reference: str | None
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id and one-line Base64 of each document's text: reversible by anyone, not encryption."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = source_table(spark, folder, "documents").select("doc_id", "text")
     return encryption.encode_column(docs, "text", "encoded").select("doc_id", "encoded")
 
 
@@ -83,7 +83,7 @@ def encrypt_with_fallback(spark: SparkSession, folder: str, reference: str | Non
     master_keys = table(spark, folder, KEY_CATALOG)
     ref = reference if reference is not None else "alias/not-in-catalogue"
     return encryption.encrypt_column(
-        table(spark, folder, SOURCE), master_keys, ref, on_key_error="encode", status_column="status"
+        source_table(spark, folder, SOURCE), master_keys, ref, on_key_error="encode", status_column="status"
     )
 
 
@@ -97,7 +97,7 @@ def encrypt_name_too(spark: SparkSession, folder: str, reference: str | None = N
     """encrypted_id and encrypted_name, each under its own fresh data key per row."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    sealed = encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref)
+    sealed = encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref)
     return encryption.encrypt_column(sealed, master_keys, ref, column="name", output="encrypted_name")
 
 
@@ -109,7 +109,7 @@ def encrypt_documents(spark: SparkSession, folder: str, reference: str | None =
     """
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = source_table(spark, folder, "documents").select("doc_id", "text")
     sealed = encryption.encrypt_column(docs, master_keys, ref, column="text", output="sealed")
     described = encryption.describe_envelopes(sealed, "sealed")
     opened = encryption.decrypt_column(described, master_keys, ref, column="sealed", output="opened", status=None)
@@ -131,14 +131,14 @@ def verify_sample_round_trip(
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
     path = scratch.fresh_folder(spark, "verified-load")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref).write.parquet(path)
+    encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, ref).write.parquet(path)
     return encryption.verify_sample(spark.read.parquet(path), master_keys, ref, sample_size)
 
 
 def decrypt_target(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
     """Open every stored envelope of the target with a master key: plaintext or the reason it fails."""
     master_keys, ref = _key(spark, folder, reference)
-    target = table(spark, folder, TARGET)
+    target = source_table(spark, folder, TARGET)
     return encryption.decrypt_column(target, master_keys, ref).select(
         "id", "name", "birthdate", "decrypted_id", "status"
     )
@@ -169,7 +169,7 @@ def rotate_reencrypt(spark: SparkSession, folder: str) -> DataFrame:
     master_keys = table(spark, folder, KEY_CATALOG)
     old, new = usable_key_ids(master_keys, 2)
     first = scratch.fresh_folder(spark, "under-old-key")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
+    encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
     return reencrypt_stored(spark.read.parquet(first), master_keys, old, new, scratch.fresh_folder(spark, "rotated"))
 
 
@@ -178,7 +178,7 @@ def rotate_rewrap(spark: SparkSession, folder: str) -> DataFrame:
     master_keys = table(spark, folder, KEY_CATALOG)
     old, new = usable_key_ids(master_keys, 2)
     first = scratch.fresh_folder(spark, "under-old-key")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
+    encryption.encrypt_column(source_table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
     return rewrap_stored(spark.read.parquet(first), master_keys, old, new, scratch.fresh_folder(spark, "rewrapped"))
 
 
@@ -188,7 +188,7 @@ def repair_target(spark: SparkSession, folder: str, reference: str | None = None
     The repaired table is written to a new folder in one job (all or nothing) and read back.
     """
     master_keys, ref = _key(spark, folder, reference)
-    target = table(spark, folder, TARGET)
+    target = source_table(spark, folder, TARGET)
     path = scratch.fresh_folder(spark, "repaired")
     encryption.repair_envelopes(target, master_keys, ref).write.parquet(path)
     return spark.read.parquet(path)

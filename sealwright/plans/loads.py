@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sealwright import keys
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption, inspection
-from sealwright.plans.common import KEY_CATALOG, SOURCE, table, usable_key_ids
+from sealwright.plans.common import KEY_CATALOG, SOURCE, source_table, table, usable_key_ids
 from sealwright.sources import scratch, tables
 
 ENCRYPTED_SUFFIX = "_encrypted"
@@ -239,13 +239,13 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt user_order into a fresh target and return the counts observed around the write."""
     master_keys = table(spark, folder, KEY_CATALOG)
     target = f"{fresh_database(spark)}.{SOURCE}{ENCRYPTED_SUFFIX}"
-    return encrypt_table(table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0], target)
+    return encrypt_table(source_table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0], target)
 
 
 def encrypt_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt user_order's id into a new Parquet folder and return the stored rows."""
     master_keys = table(spark, folder, KEY_CATALOG)
     return encrypt_parquet(
-        table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0],
+        source_table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0],
         scratch.fresh_folder(spark, f"{SOURCE}{ENCRYPTED_SUFFIX}"),
     )
