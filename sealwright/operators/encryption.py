@@ -192,30 +192,30 @@ def decrypt_column(
     decoded, w, ok = _parsed(c)
     # Each step is its own projection over named columns, so the Base64 decode and the key unwrap run
     # once per row instead of once per place that uses them.
-    staged = df.withColumn("__sw_bytes", decoded).withColumn("__sw_w", w)
-    b, wl = F.col("__sw_bytes"), F.col("__sw_w")
+    staged = df.withColumn("__sw_dec_bytes", decoded).withColumn("__sw_dec_w", w)
+    b, wl = F.col("__sw_dec_bytes"), F.col("__sw_dec_w")
     parsed_ok = F.coalesce(env.is_well_formed(b, wl), F.lit(False))
-    staged = staged.withColumn("__sw_ok", parsed_ok).withColumn(
-        "__sw_dk",
-        F.when(F.col("__sw_ok") & (wl == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(b, wl), master)),
+    staged = staged.withColumn("__sw_dec_ok", parsed_ok).withColumn(
+        "__sw_dec_dk",
+        F.when(F.col("__sw_dec_ok") & (wl == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(b, wl), master)),
     )
     staged = staged.withColumn(
-        "__sw_plain",
-        F.when(F.col("__sw_dk").isNotNull(), env.cbc_decrypt(env.iv_and_ciphertext_part(b, wl), F.col("__sw_dk"))),
+        "__sw_dec_plain",
+        F.when(F.col("__sw_dec_dk").isNotNull(), env.cbc_decrypt(env.iv_and_ciphertext_part(b, wl), F.col("__sw_dec_dk"))),
     )
     state = (
         F.when(c.isNull(), F.lit(STATUS_NULL))
-        .when(~F.col("__sw_ok"), F.lit(STATUS_MALFORMED))
-        .when(F.col("__sw_dk").isNull(), F.lit(STATUS_KEY_ERROR))
-        .when(F.col("__sw_plain").isNull(), F.lit(STATUS_BAD_CIPHERTEXT))
+        .when(~F.col("__sw_dec_ok"), F.lit(STATUS_MALFORMED))
+        .when(F.col("__sw_dec_dk").isNull(), F.lit(STATUS_KEY_ERROR))
+        .when(F.col("__sw_dec_plain").isNull(), F.lit(STATUS_BAD_CIPHERTEXT))
         .otherwise(F.lit(STATUS_OK))
     )
-    out = staged.withColumn("__sw_state", state).withColumn(
-        output, F.when(F.col("__sw_state") == STATUS_OK, F.col("__sw_plain").cast("string"))
+    out = staged.withColumn("__sw_dec_state", state).withColumn(
+        output, F.when(F.col("__sw_dec_state") == STATUS_OK, F.col("__sw_dec_plain").cast("string"))
     )
     if status is not None:
-        out = out.withColumn(status, F.col("__sw_state"))
-    return out.drop("__sw_bytes", "__sw_w", "__sw_ok", "__sw_dk", "__sw_plain", "__sw_state")
+        out = out.withColumn(status, F.col("__sw_dec_state"))
+    return out.drop("__sw_dec_bytes", "__sw_dec_w", "__sw_dec_ok", "__sw_dec_dk", "__sw_dec_plain", "__sw_dec_state")
 
 
 def null_key_rows(df: DataFrame, column: str = "id") -> DataFrame:
