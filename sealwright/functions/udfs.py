@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -53,3 +54,28 @@ def _fold(values: pd.Series) -> pd.Series:
 
 
 fold_identifier = pandas_udf(_fold, StringType())
+
+
+def external_unwrapper(client_factory):
+    """An Arrow-batched UDF that opens wrapped data keys through an outside key service.
+
+    ``client_factory()`` is called once per task and must return an object with ``unwrap(bytes) ->
+    bytes``; any error for one value gives NULL for that value, so the caller reports a key error for
+    that row instead of failing the run.
+    """
+
+    def unwrap(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        client = client_factory()
+
+        def one(wrapped):
+            if wrapped is None:
+                return None
+            try:
+                return bytes(client.unwrap(bytes(wrapped)))
+            except Exception:
+                return None
+
+        for wrapped_keys in batches:
+            yield wrapped_keys.map(one)
+
+    return pandas_udf(unwrap, BinaryType())

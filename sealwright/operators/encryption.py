@@ -218,6 +218,52 @@ def decrypt_column(
     return out.drop("__sw_dec_bytes", "__sw_dec_w", "__sw_dec_ok", "__sw_dec_dk", "__sw_dec_plain", "__sw_dec_state")
 
 
+def decrypt_column_external(
+    df: DataFrame,
+    client_factory,
+    column: str = "encrypted_id",
+    output: str = "decrypted_id",
+    status: str | None = "status",
+) -> DataFrame:
+    """Open envelopes whose data keys were wrapped by an outside key service.
+
+    Only the wrapped-key bytes go to Python, in Arrow batches, through one client per task
+    (``client_factory()`` returning an object with ``unwrap(bytes) -> bytes``); the CBC decrypt runs in
+    the JVM.  Statuses are as for ``decrypt_column``; any W is accepted, since the service decides.
+    """
+    from sealwright.functions.udfs import external_unwrapper
+
+    c = F.col(column)
+    decoded, w, ok = _parsed(c)
+    staged = (
+        df.withColumn("__sw_ext_bytes", decoded)
+        .withColumn("__sw_ext_w", w)
+        .withColumn("__sw_ext_ok", ok)
+    )
+    b, wl = F.col("__sw_ext_bytes"), F.col("__sw_ext_w")
+    unwrap = external_unwrapper(client_factory)
+    staged = staged.withColumn(
+        "__sw_ext_dk", unwrap(F.when(F.col("__sw_ext_ok"), env.wrapped_key_part(b, wl)))
+    )
+    staged = staged.withColumn(
+        "__sw_ext_plain",
+        F.when(F.col("__sw_ext_dk").isNotNull(), env.cbc_decrypt(env.iv_and_ciphertext_part(b, wl), F.col("__sw_ext_dk"))),
+    )
+    state = (
+        F.when(c.isNull(), F.lit(STATUS_NULL))
+        .when(~F.col("__sw_ext_ok"), F.lit(STATUS_MALFORMED))
+        .when(F.col("__sw_ext_dk").isNull(), F.lit(STATUS_KEY_ERROR))
+        .when(F.col("__sw_ext_plain").isNull(), F.lit(STATUS_BAD_CIPHERTEXT))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    out = staged.withColumn("__sw_ext_state", state).withColumn(
+        output, F.when(F.col("__sw_ext_state") == STATUS_OK, F.col("__sw_ext_plain").cast("string"))
+    )
+    if status is not None:
+        out = out.withColumn(status, F.col("__sw_ext_state"))
+    return out.drop("__sw_ext_bytes", "__sw_ext_w", "__sw_ext_ok", "__sw_ext_dk", "__sw_ext_plain", "__sw_ext_state")
+
+
 def null_key_rows(df: DataFrame, column: str = "id") -> DataFrame:
     """Rows whose identifier is NULL, to confirm that their encrypted value is NULL as well."""
     return df.filter(F.col(column).isNull())

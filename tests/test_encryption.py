@@ -161,3 +161,27 @@ def test_missing_column_in_projection_is_an_error(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises((ValueError, AnalysisException)):
         inspection.project_columns(df, ["a", "b"])
+
+
+def test_outside_key_service_opens_its_own_wraps(spark, master_keys, key_ref):
+    # A made-up key service for this test: it "wraps" a data key by reversing its bytes behind a
+    # 124-byte header, so W is 128 and only this service can open it.
+    class ReversingService:
+        header = b"\x01" * 124
+
+        def unwrap(self, wrapped: bytes) -> bytes:
+            if not wrapped.startswith(self.header):
+                raise ValueError("not ours")
+            return wrapped[len(self.header):][::-1]
+
+    data_key = bytes(range(32))
+    wrapped = ReversingService.header + data_key[::-1]
+    df = spark.createDataFrame([("山田", ), ("", ), (None, )], "id string")
+    block = F.aes_encrypt(env.utf8_bytes(F.col("id")), F.lit(data_key), F.lit("CBC"), F.lit("PKCS"))
+    sealed = df.withColumn("encrypted_id", env.one_line_base64(env.envelope_bytes(F.lit(wrapped), block)))
+    foreign = spark.createDataFrame([("x", "AAAAPAVK")], "id string, encrypted_id string")
+    opened = encryption.decrypt_column_external(sealed.unionByName(foreign), ReversingService).collect()
+    assert [(r["decrypted_id"], r["status"]) for r in opened] == [
+        ("山田", "ok"), ("", "ok"), (None, "null"), (None, "malformed")
+    ]
+    assert {r["status"] for r in encryption.decrypt_column(sealed, master_keys, key_ref).collect()} == {"key_error", "null"}
