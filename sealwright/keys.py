@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealwright.functions import envelope as env
-from sealwright.functions.udfs import DATA_KEY_BYTES, fresh_data_key
+from sealwright.functions.udfs import fresh_data_key
 
 ENABLED = "Enabled"
 

@@ -121,7 +121,7 @@ def encrypt_column(
     return out
 
 
-def _parsed(column: Column) -> tuple[Column, Column, Column]:
+def parse_envelope(column: Column) -> tuple[Column, Column, Column]:
     decoded = env.strict_base64_decode(column)
     w = env.wrapped_length(decoded)
     return decoded, w, F.coalesce(env.is_well_formed(decoded, w), F.lit(False))
@@ -135,7 +135,7 @@ def describe_envelopes(df: DataFrame, column: str = "encrypted_id") -> DataFrame
     line breaks, junk, truncation, impossible length prefixes).
     """
     c = F.col(column)
-    decoded, w, ok = _parsed(c)
+    decoded, w, ok = parse_envelope(c)
     return df.select(
         "*",
         w.alias("wrapped_bytes"),
@@ -146,7 +146,7 @@ def describe_envelopes(df: DataFrame, column: str = "encrypted_id") -> DataFrame
 
 def envelope_class(id_column: Column, value: Column) -> Column:
     """'null', 'fallback' (Base64 of the id text), 'envelope' (well-formed) or 'malformed'."""
-    _, _, ok = _parsed(value)
+    _, _, ok = parse_envelope(value)
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(id_column.isNotNull() & (value == env.base64_of_text(id_column)), F.lit("fallback"))
@@ -189,7 +189,7 @@ def decrypt_column(
     """
     c = F.col(column)
     master = keys.any_master_key_column(master_keys, key_reference)
-    decoded, w, ok = _parsed(c)
+    decoded, w, ok = parse_envelope(c)
     # Each step is its own projection over named columns, so the Base64 decode and the key unwrap run
     # once per row instead of once per place that uses them.
     staged = df.withColumn("__sw_dec_bytes", decoded).withColumn("__sw_dec_w", w)
@@ -234,7 +234,7 @@ def decrypt_column_external(
     from sealwright.functions.udfs import external_unwrapper
 
     c = F.col(column)
-    decoded, w, ok = _parsed(c)
+    decoded, w, ok = parse_envelope(c)
     staged = (
         df.withColumn("__sw_ext_bytes", decoded)
         .withColumn("__sw_ext_w", w)
@@ -271,7 +271,7 @@ def null_key_rows(df: DataFrame, column: str = "id") -> DataFrame:
 
 def _open_parts(column: Column, master: Column) -> tuple[Column, Column, Column, Column]:
     """(well_formed, data_key, iv_and_ciphertext, plaintext) of an envelope under a master key."""
-    decoded, w, ok = _parsed(column)
+    decoded, w, ok = parse_envelope(column)
     data_key = F.when(ok & (w == env.LOCAL_WRAPPED_KEY_BYTES), env.gcm_unwrap(env.wrapped_key_part(decoded, w), master))
     block = F.when(ok, env.iv_and_ciphertext_part(decoded, w))
     return ok, data_key, block, env.cbc_decrypt(block, data_key)

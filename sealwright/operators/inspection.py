@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sealwright.functions import envelope as env
-from sealwright.operators.encryption import _parsed
+from sealwright.operators.encryption import parse_envelope
 from sealwright.sources.scratch import ensure_checkpoint_dir
 
 
@@ -121,7 +121,7 @@ def plaintext_exposure(df: DataFrame, id_column: str = "id", column: str = "encr
 
 def envelope_shape_summary(df: DataFrame, id_column: str = "id", column: str = "encrypted_id") -> DataFrame:
     """Well-formed envelopes grouped by (wrapped_bytes, cipher_bytes), with rows whose length disagrees with the id."""
-    decoded, w, ok = _parsed(F.col(column))
+    decoded, w, ok = parse_envelope(F.col(column))
     shaped = df.filter(ok).select(
         w.alias("wrapped_bytes"),
         env.cipher_length(decoded, w).alias("cipher_bytes"),
@@ -143,7 +143,7 @@ def iv_reuse_audit(df: DataFrame, column: str = "encrypted_id") -> DataFrame:
     partition), so repeated rows of one envelope never count as reuse and the second grouping sees each
     envelope once.
     """
-    decoded, w, ok = _parsed(F.col(column))
+    decoded, w, ok = parse_envelope(F.col(column))
     per_envelope = (
         df.filter(ok)
         .groupBy(F.col(column).alias("__sw_env"))
