@@ -391,3 +391,33 @@ def verify_sample(
         F.count(F.lit(1)).alias("n_checked"),
         F.count_if(~F.col("__sw_plain").eqNullSafe(F.col(id_column))).alias("n_mismatch"),
     )
+
+
+def key_census(df: DataFrame, master_keys: DataFrame, column: str = "encrypted_id") -> DataFrame:
+    """Per usable master key, the stored envelopes whose wrapped data key it opens; plus the envelopes
+    that no usable key opens (under the reference 'none').
+
+    One scan and one global aggregation: each usable key of the (small, fixed-size) key catalogue adds
+    one unwrap attempt per well-formed 60-byte-wrap envelope, as a column of the same aggregation.
+    Tracks a key rotation and finds envelopes that need an outside key service.
+    """
+    usable = [
+        r["key_id"]
+        for r in master_keys.filter(keys.is_usable(F.col("key_state"), F.col("key_material")))
+        .select("key_id").orderBy("key_id").collect()
+    ]
+    decoded, w, ok = parse_envelope(F.col(column))
+    staged = df.filter(F.col(column).isNotNull()).select(
+        F.when(ok & (w == env.LOCAL_WRAPPED_KEY_BYTES), env.wrapped_key_part(decoded, w)).alias("__sw_wrapped")
+    )
+    opens = [
+        env.gcm_unwrap(F.col("__sw_wrapped"), keys.master_key_column(master_keys, key_id)).isNotNull()
+        for key_id in usable
+    ]
+    per_key = [F.count_if(o).alias(f"k{i}") for i, o in enumerate(opens)]
+    opened_by_any = F.lit(False)
+    for o in opens:
+        opened_by_any = opened_by_any | o
+    counts = staged.agg(*per_key, F.count_if(~opened_by_any).alias("none"))
+    pairs = ", ".join([f"'{key_id}', k{i}" for i, key_id in enumerate(usable)] + ["'none', `none`"])
+    return counts.selectExpr(f"stack({len(usable) + 1}, {pairs}) as (key_id, n_envelopes)")

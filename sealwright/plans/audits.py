@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sealwright.functions.udfs import fold_identifier
 from sealwright.operators import encryption, inspection
-from sealwright.plans.common import INSERTS, SOURCE, SOURCE_COLUMNS, TARGET, table
+from sealwright.plans.common import INSERTS, KEY_CATALOG, SOURCE, SOURCE_COLUMNS, TARGET, table
 from sealwright.sources import tables
 
 
@@ -183,3 +183,8 @@ def inspect_encrypted_load(spark: SparkSession, folder: str) -> DataFrame:
         n_preview.scalar().alias("n_preview_rows"),
         "n_null_envelopes",
     )
+
+
+def envelope_key_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored envelopes of the target that each usable local master key opens, and those none opens."""
+    return encryption.key_census(table(spark, folder, TARGET), table(spark, folder, KEY_CATALOG))

@@ -185,3 +185,19 @@ def test_outside_key_service_opens_its_own_wraps(spark, master_keys, key_ref):
         ("山田", "ok"), ("", "ok"), (None, "null"), (None, "malformed")
     ]
     assert {r["status"] for r in encryption.decrypt_column(sealed, master_keys, key_ref).collect()} == {"key_error", "null"}
+
+
+def test_key_census_follows_a_rotation(spark, master_keys):
+    from sealwright.plans.common import usable_key_ids
+
+    a, b = usable_key_ids(master_keys, 2)
+    rows = F1 + [(None, "Dora", None)]
+    stored = encryption.encrypt_column(source(spark, rows), master_keys, a)
+    # Freeze the random envelopes, then rotate half of them by rewrapping under b; one value is junk.
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    rotated = encryption.rewrap_column(stored.filter(F.col("name").isin("Alice", "Bob")), master_keys, a, b)
+    mixed = rotated.unionByName(stored.filter(~F.col("name").isin("Alice", "Bob") | F.col("name").isNull()))
+    mixed = mixed.unionByName(spark.createDataFrame([("1", "Eve", None, "N/A")], mixed.schema))
+    census = {r["key_id"]: r["n_envelopes"] for r in encryption.key_census(mixed, master_keys).collect()}
+    assert census[a] == 2 and census[b] == 2 and census["none"] == 1
+    assert sum(census.values()) == 5
