@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sealwright.llm.bpe import default_ranks, token_digests
 from sealwright.llm.common import read_table
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.mixing import mix_sources
+from sealwright.llm.secrets import secret_report
 from sealwright.llm.sharding import balanced_shards
 from sealwright.llm.url_filter import filter_urls
 
@@ -29,3 +31,13 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Take documents so that sources reach their target shares of the mix."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document with the tokenizer in the folder that TOKENIZER_DIR names."""
+    return token_digests(read_table(spark, folder, "documents"), default_ranks())
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the credentials in every document, nested encodings included."""
+    return secret_report(read_table(spark, folder, "documents"))
