@@ -8,6 +8,7 @@ from sealwright.llm.bpe import default_ranks, token_digests
 from sealwright.llm.common import read_table
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.mixing import mix_sources
+from sealwright.llm.near_dedup import near_duplicates
 from sealwright.llm.secrets import secret_report
 from sealwright.llm.sharding import balanced_shards
 from sealwright.llm.url_filter import filter_urls
@@ -41,3 +42,8 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """List the credentials in every document, nested encodings included."""
     return secret_report(read_table(spark, folder, "documents"))
+
+
+def deduplicate_near(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, for every document, the near copy that stands for its group, at a similarity of 0.85."""
+    return near_duplicates(read_table(spark, folder, "documents"), percent=85)
