@@ -11,6 +11,7 @@ from sealwright.llm.mixing import mix_sources
 from sealwright.llm.near_dedup import near_duplicates
 from sealwright.llm.secrets import secret_report
 from sealwright.llm.sharding import balanced_shards
+from sealwright.llm.substring_dedup import repeat_report
 from sealwright.llm.url_filter import filter_urls
 
 
@@ -47,3 +48,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_near(spark: SparkSession, folder: str) -> DataFrame:
     """Name, for every document, the near copy that stands for its group, at a similarity of 0.85."""
     return near_duplicates(read_table(spark, folder, "documents"), percent=85)
+
+
+def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 13 words that an earlier document has already."""
+    return repeat_report(read_table(spark, folder, "documents"))
