@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealwright.llm.bpe import default_ranks, token_digests
 from sealwright.llm.common import read_table
+from sealwright.llm.embedding_dedup import near_vectors
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.mixing import mix_sources
 from sealwright.llm.near_dedup import near_duplicates
@@ -53,3 +54,8 @@ def deduplicate_near(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every passage of 13 words that an earlier document has already."""
     return repeat_report(read_table(spark, folder, "documents"))
+
+
+def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all vectors with a cosine of 0.9 or more, and keep one of each linked group."""
+    return near_vectors(read_table(spark, folder, "embeddings"), least=0.9)
