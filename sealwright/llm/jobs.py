@@ -8,6 +8,7 @@ from sealwright.llm.bpe import default_ranks, token_digests
 from sealwright.llm.common import read_table
 from sealwright.llm.embedding_dedup import near_vectors
 from sealwright.llm.exact_dedup import exact_duplicates
+from sealwright.llm.language_id import identify_languages
 from sealwright.llm.mixing import mix_sources
 from sealwright.llm.near_dedup import near_duplicates
 from sealwright.llm.secrets import secret_report
@@ -16,6 +17,11 @@ from sealwright.llm.substring_dedup import repeat_report
 from sealwright.llm.url_filter import filter_urls
 
 
+def label_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document, learnt from the labelled ones."""
+    return identify_languages(read_table(spark, folder, "documents"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into 40 even shards, copies together where they fit."""
     return balanced_shards(read_table(spark, folder, "documents"), shards=40)

@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealwright.llm.words import small_batches
-
 #: The answer for texts without any letter.
 UNDETERMINED = "und"
 #: Bytes that the network reads at a time; it starts afresh in both directions for each such window.
@@ -162,36 +160,47 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: dict | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per document: ``doc_id, held_out, lang_pred, score``.
+def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict:
+    """A model of the languages in ``lang_col``, from documents that are not held out; without languages if none has one."""
+    labelled = docs.filter(~held_out(F.col(id_col)))
+    labelled = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    parts, languages = training_sample(labelled)
+    return train(parts, languages) if parts else {"names": []}
 
-    Without a ``model``, one is trained on labelled documents that are not held out.  The network labels
-    every byte of every text; ``score`` is the mean probability of the language that has the most.  A text
-    that is null or has no letter is ``und``, with score 1; so is every text, with score 0, if there is
-    nothing to learn from.  Only the text decides.  Repeated rows give the same answer; an empty table gives
-    no rows.
+
+def label_languages(docs: DataFrame, model: dict, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+    """``docs`` with the language of each whole text and its score; existing columns of these names are replaced.
+
+    The network labels every byte; the score is the mean probability of the language that has the most.  A
+    text that is null or has no letter is ``und``, with score 1; so is every text, with score 0, if the model
+    knows no language.  Only the text decides, so repeated rows get the same answer.
     """
-    doc_id = F.col(id_col).alias("doc_id")
-    if model is None:
-        labelled = docs.filter(~held_out(F.col(id_col))).select(doc_id, F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-        parts, languages = training_sample(labelled)
-        model = train(parts, languages) if parts else {"names": []}
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         names = np.array([*model["names"], UNDETERMINED], dtype=object)
-        for batch in small_batches(batches, 1):
-            texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
-            found, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            if len(names) > 1:
+        for column, letters in batches:
+            texts = column.cast(pa.large_binary()).fill_null(b"")
+            found, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            if len(names) > 1 and len(texts):
                 offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
                 data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
                 shares = predict(model, data, offsets - offsets[0])
-                has_letter = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+                has_letter = letters.to_numpy(zero_copy_only=False).astype(bool)
                 found = np.where(has_letter, shares.argmax(1), len(names) - 1)
                 score = np.where(has_letter, np.minimum(shares.max(1), 1), 1.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(names[found], pa.string()), pa.array(score)], ["doc_id", "held_out", "lang_pred", "score"])
+            yield pa.StructArray.from_arrays([pa.array(names[found], pa.string()), pa.array(score)], ["lang", "score"])
+
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    found = F.arrow_udf(label, "struct<lang:string,score:double>")(F.col(text_col).cast("string"), has_letter)
+    return docs.withColumn("_found", found).withColumns({lang_col: F.col("_found.lang"), score_col: F.col("_found.score")}).drop("_found")
 
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    read = docs.select(doc_id, F.col(text_col).cast("string").alias("text"), has_letter, held_out(F.col(id_col)).alias("held_out"))
-    kind = read.schema["doc_id"].dataType.simpleString()
-    return read.mapInArrow(label, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
+
+def identify_languages(docs: DataFrame, model: dict | None = None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """One row per document: ``doc_id, held_out, lang_pred, score``, as ``label_languages`` gives them.
+
+    Without a ``model``, one is trained on labelled documents that are not held out.  An empty table gives
+    no rows.
+    """
+    model = learn_languages(docs, id_col, text_col, lang_col) if model is None else model
+    texts = docs.select(F.col(id_col).alias("doc_id"), held_out(F.col(id_col)).alias("held_out"), F.col(text_col).alias("text"))
+    return label_languages(texts, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -40,15 +40,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def gram_codes(url: Column) -> Column:
-    """For each character of the address after ``://``, one number for it and the two before it."""
-    text = F.coalesce(F.regexp_extract(url, r"(?s)://(.*)$", 1), F.lit(""))
+def with_gram_codes(pages: DataFrame, url_col: str) -> DataFrame:
+    """``pages`` with ``codes``: for each character of the address after ``://``, one number for it and the two before it."""
+    text = F.coalesce(F.regexp_extract(F.col(url_col), r"(?s)://(.*)$", 1), F.lit(""))
     text = F.translate(text, _UPPER + "123456789", _LOWER + "0" * 9)
     place = F.create_map(*[F.lit(x) for i, c in enumerate(ALPHABET) for x in (c, i + 1)])
     classes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.coalesce(F.try_element_at(place, c), F.lit(0)))
-    padded = F.concat(F.array(F.lit(0), F.lit(0)), classes)
-    code = lambda c, i: (F.get(padded, i) * _CLASSES + F.get(padded, i + 1)) * _CLASSES + c
-    return F.transform(classes, code)
+    # Each step reads whole columns, so that an address costs time in proportion to its length.
+    pages = pages.withColumn("codes", classes)
+    longer = lambda before, c: before * _CLASSES + c
+    one = F.slice(F.concat(F.array(F.lit(0)), "codes"), 1, F.size("codes"))
+    two = F.slice(F.concat(F.array(F.lit(0), F.lit(0)), "codes"), 1, F.size("codes"))
+    return pages.withColumn("codes", F.zip_with(F.zip_with(two, one, longer), "codes", longer))
 
 
 def _smoothed(counts: DataFrame, context: list[str], lower: Column | float, name: str) -> DataFrame:
@@ -97,7 +100,9 @@ def calibrated_threshold(scored: DataFrame) -> DataFrame:
     below = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     share = lambda c, w: F.coalesce(F.sum(c).over(w) / F.greatest(F.sum(c).over(whole), F.lit(1.0)), F.lit(0.0))
     right = share("bad", below) - share("good", below)
-    steps = steps.select("step", right.alias("right"))
+    # All thresholds after the step before are as good as the step itself; the one nearest to 0 stands for them.
+    after = F.coalesce(F.lag("step").over(Window.orderBy("step")) + 1, F.lit(-_LIMIT))
+    steps = steps.select(right.alias("right"), F.greatest(after, F.least("step", F.lit(0))).alias("step"))
     best = F.max(F.struct("right", (-F.abs("step")).alias("near"), "step"))["step"]
     return steps.agg(F.coalesce(best * _STEP, F.lit(0.0)).alias("threshold"))
 
@@ -112,7 +117,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_c
     page of a class its model knows nothing, and only smoothing speaks.  An empty table gives no rows.
     """
     url = F.col(url_col)
-    read = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), gram_codes(url).alias("codes"))
+    read = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), url.alias("url"))
+    read = with_gram_codes(read, "url")
     read = read.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = read.filter("found is not null").select("codes", "found.verdict", (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("held_out"))
     ratio = train_ratio(labelled.filter("not held_out")).scalar()
