@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from sealwright.llm.common import checkpointed
 
 
+#: Links that one task handles at a time; few links then need no shuffles.
+LINKS_PER_TASK = 500_000
+
+
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's larger (or not larger) neighbours to the smallest node around it.
 
@@ -38,6 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before or now[0] == 0:
             break
         before = now
+        edges = edges.coalesce(-(-now[0] // LINKS_PER_TASK))
         edges = checkpointed(_to_smallest(_to_smallest(edges, larger=True), larger=False))
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

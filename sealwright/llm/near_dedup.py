@@ -102,25 +102,22 @@ def _overlaps(probes: list[np.ndarray], members: list[np.ndarray]) -> np.ndarray
 
 
 def _compare_block(percent: int):
-    """For one block of a bucket: links between documents of different components, one per component and probe."""
+    """For one block of a bucket: the pairs of components that a link between two documents joins."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         probes, members = rows[rows["probe"]], rows[~rows["probe"]]
-        found = []
+        found = set()
         if len(probes) and len(members):
             sizes = members["shingles"].map(len).to_numpy()
             others = members["component"].to_numpy()
-            ids = members["doc_id"].to_numpy()
             for k in range(0, len(probes), BLOCK):
                 some = probes.iloc[k : k + BLOCK]
                 both = _overlaps(list(some["shingles"]), list(members["shingles"]))
                 union = some["shingles"].map(len).to_numpy()[:, None] + sizes - both
-                linked = (100 * both >= percent * union) & (some["component"].to_numpy()[:, None] != others)
-                for i in np.flatnonzero(linked.any(1)):
-                    hits = np.flatnonzero(linked[i])
-                    _, first = np.unique(others[hits], return_index=True)
-                    found += [(int(some["doc_id"].iloc[i]), int(ids[hits[f]])) for f in first]
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+                own = some["component"].to_numpy()
+                rows, columns = np.nonzero((100 * both >= percent * union) & (own[:, None] != others))
+                found.update(map(tuple, np.unique(np.stack([own[rows], others[columns]], 1), axis=0).tolist()))
+        return pd.DataFrame(sorted(found), columns=["a", "b"]).astype("int64")
 
     return compare
 
@@ -170,8 +167,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     work = own.unionByName(probes).join(sets, "doc_id")
     more = work.groupBy("bucket", "block").applyInPandas(_compare_block(percent), "a long, b long")
 
-    component = connected_components(links.unionByName(more))
-    found = classes.join(component, F.col("doc_id") == F.col("id"), "left").select(*equal_sets, F.coalesce("component", "doc_id").alias("component_id"))
+    merged = connected_components(more).select(F.col("id").alias("part"), F.col("component").alias("whole"))
+    found = classes.join(joined, F.col("doc_id") == F.col("id"), "left").withColumn("part_id", F.coalesce("component", "doc_id"))
+    found = found.join(merged, F.col("part_id") == F.col("part"), "left").select(*equal_sets, F.coalesce("whole", "part_id").alias("component_id"))
     return sketched.join(found, equal_sets, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
