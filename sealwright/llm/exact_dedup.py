@@ -29,7 +29,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = texts.withColumn("sha", F.sha2(F.encode("text", "UTF-8"), 256)).withColumn("hash", hash_of(F.col("sha")))
     groups = texts.groupBy("hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n")).filter("n > 1")
     stays = texts.select("doc_id", F.col("text").alias("keep_text")).join(groups, F.col("doc_id") == F.col("keep_id"))
-    stays = stays.select("hash", "keep_id", "keep_text", "n").dropDuplicates(["hash"])
+    # Written, so that the join below reads both sides from plain shuffles, which Spark can split.
+    stays = checkpointed(stays.select("hash", "keep_id", "keep_text", "n").dropDuplicates(["hash"]))
     equal = F.col("keep_text").isNull() | (F.col("text") == F.col("keep_text"))
     judged = checkpointed(
         texts.join(stays, "hash", "left").select(
