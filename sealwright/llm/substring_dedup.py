@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ ANCHOR_WORDS = PASSAGE_WORDS - PERIOD + 1
 #: Anchors are compared by this many bits; passages, which decide, by 128.
 _ANCHOR_BITS = np.uint64((1 << 48) - 1)
 _NO_ID = -(1 << 63)
+#: Bytes of text whose hashes one task compares.
+BYTES_PER_PART = 1 << 25
+
+_DEALT = "part int, known boolean, keys binary, docs binary"
 
 
 def _anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,44 +34,83 @@ def _anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def anchors(texts: DataFrame) -> DataFrame:
-    """``anchor, doc_id`` for every anchor of every document that can hold a passage."""
+def _runs_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of key and document in order, and for each whether it is its key's first document."""
+    order = np.lexsort((docs, *keys.T[::-1]))
+    keys, docs = keys[order], docs[order]
+    new_key = np.ones(len(docs), bool)
+    new_key[1:] = (keys[1:] != keys[:-1]).any(1)
+    distinct = new_key.copy()
+    distinct[1:] |= docs[1:] != docs[:-1]
+    return keys[distinct], docs[distinct], new_key[distinct]
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in small_batches(batches, 1, 1 << 21):
-            data, starts, stops, first = hasher.spans(batch.column(1))
-            words, ids, found, owners = hasher.hashes(data, starts, stops), batch.column(0).to_numpy(), [], []
-            for doc_id, a, b in zip(ids, first[:-1], first[1:], strict=True):
-                if b - a >= PASSAGE_WORDS:
-                    own = _anchors_of(words[a:b])[1]
-                    found.append(own)
-                    owners.append(np.full(len(own), doc_id))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["anchor", "doc_id"])
 
-    return texts.mapInArrow(hashed, "anchor long, doc_id long")
+def _repeats(first: np.ndarray, with_first: bool) -> np.ndarray:
+    """The pairs whose key has an earlier document; ``with_first`` also those whose key has a later one."""
+    later = ~first
+    if with_first:
+        later[:-1] |= later[1:]
+    return later
 
 
-def shared_anchors(found: DataFrame) -> DataFrame:
-    """The anchors that may occur in another document too: ``doc_id, anchor``.
+def _deal(keys: np.ndarray, docs: np.ndarray, parts: int, with_first: bool) -> Iterator[pa.RecordBatch]:
+    """Deal a batch's keys to ``parts`` by their value, one row for each part.
 
-    Rows are sorted over the whole table by anchor and document, so a frequent anchor spreads over many
-    tasks.  Rows at the edge of a batch always pass, as their neighbours are elsewhere; passages are
-    compared in full later, so a needless anchor changes nothing.
+    Repeats inside the batch are known at once and only passed on, evenly.  Of each key just the first document
+    is left to compare, so a key that very many documents share gives one entry per batch.
     """
+    keys, docs, first = _runs_of(keys, docs)
+    known = _repeats(first, with_first)
+    for chosen, is_known in ((first, False), (known, True)):
+        own, ids = keys[chosen], docs[chosen]
+        part = (np.arange(len(ids)) if is_known else own[:, 0] >> np.uint64(8)).astype(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        own, ids, part = own[order], ids[order], part[order]
+        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.empty(0, int)
+        ends = [*cuts[1:], len(part)]
+        rows = [[own[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)], [ids[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(part[cuts].astype(np.int32)), pa.array(np.full(len(cuts), is_known)), *[pa.array(r, pa.binary()) for r in rows]], ["part", "known", "keys", "docs"]
+        )
+
+
+def repeated_keys(dealt: DataFrame, width: int, with_first: bool) -> DataFrame:
+    """``doc_id, keys``: the keys, ``width`` numbers each, that every document repeats."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        def gathered(known: bool) -> tuple[np.ndarray, np.ndarray]:
+            rows = table.filter(pa.compute.equal(table["known"], known))
+            keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64).reshape(-1, width)
+            return keys, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64)
+
+        keys, docs, first = _runs_of(*gathered(False))
+        found, (known, owners) = _repeats(first, with_first), gathered(True)
+        keys, docs = np.concatenate([keys[found], known]), np.concatenate([docs[found], owners])
+        order = np.argsort(docs, kind="stable")
+        keys, docs = keys[order], docs[order]
+        cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, int)
+        offsets = np.concatenate([cuts, [len(docs)]]) * width
+        return pa.table({"doc_id": docs[cuts], "keys": pa.ListArray.from_arrays(offsets.astype(np.int32), keys.reshape(-1).view(np.int64))})
+
+    found = dealt.groupBy("part").applyInArrow(compare, "doc_id long, keys array<long>")
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+
+
+def anchors(texts: DataFrame, parts: int) -> DataFrame:
+    """The anchors of every document that can hold a passage, dealt by their hash."""
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchor, doc = (batch.column(k).to_numpy() for k in (0, 1))
-            if len(anchor):
-                edges = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]]))
-                passes = doc[edges[:-1]] != doc[edges[1:] - 1]
-                passes[[0, -1]] = True
-                yield batch.filter(pa.array(np.repeat(passes, np.diff(edges)))).select(["doc_id", "anchor"])
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in small_batches(batches, 1, 1 << 22):
+            data, starts, stops, first = hasher.spans(batch.column(1))
+            words, ids, found, owners = hasher.hashes(data, starts, stops), batch.column(0).to_numpy(), [np.empty(0, np.uint64)], [np.empty(0, int)]
+            for doc_id, a, b in zip(ids, first[:-1], first[1:], strict=True):
+                if b - a >= PASSAGE_WORDS:
+                    found.append(_anchors_of(words[a:b])[1])
+                    owners.append(np.full(len(found[-1]), doc_id))
+            yield from _deal(np.concatenate(found)[:, None], np.concatenate(owners), parts, with_first=True)
 
-    ranged = found.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id")
-    return ranged.mapInArrow(shared, "doc_id long, anchor long")
+    return texts.mapInArrow(hashed, _DEALT)
 
 
 def _passages(words: np.ndarray) -> np.ndarray:
@@ -74,31 +118,30 @@ def _passages(words: np.ndarray) -> np.ndarray:
     return np.stack([runs(words, PASSAGE_WORDS, 0x9E3779B1), runs(words, PASSAGE_WORDS, 0xC2B2AE35)], 1)
 
 
-def candidate_passages(texts: DataFrame) -> DataFrame:
-    """``high, low, doc_id``: a 128-bit hash of each passage that holds one of the document's ``anchors``."""
+def candidate_passages(texts: DataFrame, parts: int) -> DataFrame:
+    """A 128-bit hash of each passage that holds one of the document's anchors in ``keys``, dealt by that hash."""
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in small_batches(batches, 1, 1 << 21):
+        for batch in small_batches(batches, 1, 1 << 22):
             data, starts, stops, first = hasher.spans(batch.column(1))
-            words, found, owners = hasher.hashes(data, starts, stops), [], []
-            for doc_id, wanted, a, b in zip(batch.column(0), batch.column(2), first[:-1], first[1:], strict=True):
+            words, found, owners = hasher.hashes(data, starts, stops), [np.empty((0, 2), np.uint64)], [np.empty(0, int)]
+            for doc_id, wanted, a, b in zip(batch.column(0).to_numpy(), batch.column(2), first[:-1], first[1:], strict=True):
                 places, hashes = _anchors_of(words[a:b])
                 hits = places[np.isin(hashes.view(np.int64), wanted.values.to_numpy())]
                 begins = np.zeros(b - a + 1, int)
                 np.add.at(begins, np.maximum(hits - PERIOD + 1, 0), 1)
                 np.add.at(begins, hits + 1, -1)
                 own = _passages(words[a:b])
-                found.append(np.unique(own[np.cumsum(begins)[: len(own)] > 0], axis=0))
-                owners.append(np.full(len(found[-1]), doc_id.as_py()))
-            both = np.concatenate([np.empty((0, 2), np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.concatenate([np.empty(0, int), *owners]))], ["high", "low", "doc_id"])
+                found.append(own[np.cumsum(begins)[: len(own)] > 0])
+                owners.append(np.full(len(found[-1]), doc_id))
+            yield from _deal(np.concatenate(found), np.concatenate(owners), parts, with_first=False)
 
-    return texts.mapInArrow(extended, "high long, low long, doc_id long")
+    return texts.mapInArrow(extended, _DEALT)
 
 
 def cut_passages(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text``: each text without the words of its ``repeated`` passages."""
+    """``doc_id, n_words, n_removed, kept_text``: each text without the words of the passages in ``keys``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -110,7 +153,7 @@ def cut_passages(texts: DataFrame) -> DataFrame:
                 if repeated.is_valid:
                     data, starts, stops, _ = hasher.spans(pa.array([text.as_py()]))
                     own = _passages(hasher.hashes(data, starts, stops)).view(np.int64)
-                    high, low = (repeated.values.field(k).to_numpy() for k in (0, 1))
+                    high, low = repeated.values.to_numpy().reshape(-1, 2).T
                     hits = np.flatnonzero(np.isin(own[:, 0], high) & np.isin(own[:, 1], low))
                     for k in range(PASSAGE_WORDS):
                         gone[hits + k] = True
@@ -131,16 +174,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id comes before all others.  Rows with equal ids count as one document and do not lose words to each
     other.  An empty table gives no rows.
 
-    Anchors, at three of seven places, are sorted first to find those that several documents share; only
-    passages around these are then compared.  Texts are dealt by id once, and both later steps use that.
+    Anchors, at three of seven places, tell which documents share something; only passages around shared
+    anchors are then compared.  Hashes travel packed, in parts that grow in number with the texts.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    wanted = shared_anchors(anchors(texts)).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    passages = candidate_passages(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors"))
-    earliest = passages.groupBy("high", "low").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).filter("earliest < latest")
-    repeated = passages.join(earliest, ["high", "low"]).filter("doc_id > earliest")
-    repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("high", "low")).alias("repeated"))
-    cut = cut_passages(texts.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated"))
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PART + 1
+    wanted = repeated_keys(anchors(texts, parts), 1, with_first=True)
+    candidates = texts.join(wanted, "doc_id").select("doc_id", "text", "keys")
+    repeated = repeated_keys(candidate_passages(candidates, parts), 2, with_first=False)
+    cut = cut_passages(texts.join(repeated, "doc_id", "left").select("doc_id", "text", "keys"))
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
 
 
