@@ -18,8 +18,9 @@ PASSAGE_WORDS = 13
 #: them, so two equal passages of ANCHOR_WORDS + PERIOD - 1 words share an anchor at the same place in both.
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR_WORDS = PASSAGE_WORDS - PERIOD + 1
-#: Anchors are compared by this many bits; passages, which decide, by 128.
-_ANCHOR_BITS = np.uint64((1 << 48) - 1)
+#: Anchors are compared by this many bytes of their hash; passages, which decide, by 16.
+ANCHOR_BYTES = 6
+_ANCHOR_BITS = np.uint64((1 << 8 * ANCHOR_BYTES) - 1)
 _NO_ID = -(1 << 63)
 #: Bytes of text whose hashes one task compares.
 BYTES_PER_PART = 1 << 25
@@ -53,6 +54,19 @@ def _repeats(first: np.ndarray, with_first: bool) -> np.ndarray:
     return later
 
 
+def _packed(keys: np.ndarray) -> np.ndarray:
+    """The bytes of each key; anchors have no more than ANCHOR_BYTES."""
+    data = np.ascontiguousarray(keys).view(np.uint8)
+    return data[:, :ANCHOR_BYTES] if keys.shape[1] == 1 else data
+
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    size = ANCHOR_BYTES if width == 1 else 8 * width
+    keys = np.zeros((len(data) // size, 8 * width), np.uint8)
+    keys[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return keys.view(np.uint64)
+
+
 def _deal(keys: np.ndarray, docs: np.ndarray, parts: int, with_first: bool) -> Iterator[pa.RecordBatch]:
     """Deal a batch's keys to ``parts`` by their value, one row for each part.
 
@@ -64,8 +78,8 @@ def _deal(keys: np.ndarray, docs: np.ndarray, parts: int, with_first: bool) -> I
     for chosen, is_known in ((first, False), (known, True)):
         own, ids = keys[chosen], docs[chosen]
         part = (np.arange(len(ids)) if is_known else own[:, 0] >> np.uint64(8)).astype(np.uint64) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        own, ids, part = own[order], ids[order], part[order]
+        order = np.lexsort((ids, part))  # ids in runs take little room
+        own, ids, part = _packed(own[order]), ids[order], part[order]
         cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.empty(0, int)
         ends = [*cuts[1:], len(part)]
         rows = [[own[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)], [ids[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)]]
@@ -80,7 +94,7 @@ def repeated_keys(dealt: DataFrame, width: int, with_first: bool) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         def gathered(known: bool) -> tuple[np.ndarray, np.ndarray]:
             rows = table.filter(pa.compute.equal(table["known"], known))
-            keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64).reshape(-1, width)
+            keys = _unpacked(b"".join(rows["keys"].to_pylist()), width)
             return keys, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64)
 
         keys, docs, first = _runs_of(*gathered(False))
