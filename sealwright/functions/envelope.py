@@ -24,7 +24,7 @@ LOCAL_WRAPPED_KEY_BYTES = 60
 TARGET_WIDTH = 4096
 
 # Strict padded standard Base64: alphabet A-Z a-z 0-9 + /, at most two '=' at the end, no white space.
-STRICT_BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+STRICT_BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def utf8_bytes(text: Column) -> Column:

@@ -28,25 +28,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over all task slots before CPU-heavy per-row work (ciphers), if it needs it.
-
-    A small table stored as one or two files reads as that many partitions, which would leave most
-    cores idle while every row is encrypted.  Only then are its rows dealt round-robin to as many
-    partitions as the cluster has slots.  A large table already reads as many partitions and is left
-    as it is, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
-def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table that is about to be encrypted or opened row by row: read, then spread if small."""
-    return spread(table(spark, folder, name))
-
-
 def usable_key_ids(master_keys: DataFrame, n: int = 1) -> list[str]:
     """The n smallest key_ids of keys that can encrypt locally (a lookup in the small key catalogue)."""
     rows = (
@@ -60,11 +41,3 @@ def usable_key_ids(master_keys: DataFrame, n: int = 1) -> list[str]:
     if len(found) < n:
         raise keys.KeyUnavailableError("", f"the key catalogue has fewer than {n} usable keys")
     return found
-
-
-def key_of_state(master_keys: DataFrame, state: str) -> str:
-    """The smallest key_id of a key in the given state (for checks of the failure policies)."""
-    row = master_keys.filter(F.col("key_state") == state).agg(F.min("key_id")).first()
-    if row is None or row[0] is None:
-        raise LookupError(f"no key in state {state}")
-    return row[0]

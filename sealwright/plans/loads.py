@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sealwright import keys
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption, inspection
-from sealwright.plans.common import KEY_CATALOG, SOURCE, source_table, table, usable_key_ids
+from sealwright.plans.common import KEY_CATALOG, SOURCE, table, usable_key_ids
 from sealwright.sources import scratch, tables
 
 ENCRYPTED_SUFFIX = "_encrypted"
@@ -40,31 +40,24 @@ def counts_frame(spark: SparkSession, n_source: int, n_encrypted: int, n_target:
     )
 
 
-def width_checked(df: DataFrame, column: str, width: int) -> DataFrame:
-    """Fail the evaluation when a value of ``column`` is longer than ``width`` characters."""
-    c = F.col(column)
-    return df.withColumn(
-        column,
-        F.when(F.char_length(c) > width, F.raise_error(F.lit(f"an encrypted value exceeds {width} characters")))
-        .otherwise(c),
-    )
-
-
 def encrypted_load(
     source: DataFrame,
     master_keys: DataFrame,
     key_reference: str,
     column: str = "id",
     output: str = "encrypted_id",
-    width: int = env.TARGET_WIDTH,
+    width: int | None = None,
 ) -> tuple[DataFrame, Observation, Observation]:
-    """The encrypted rows of one load, with row-count observations before and after encryption."""
+    """The encrypted rows of one load, with row-count observations before and after encryption.
+
+    ``width`` is the target column's, if it has one; longer envelopes then fail the load.
+    """
     keys.check_key(master_keys, key_reference)
     seen_source = Observation("source")
     seen_encrypted = Observation("encrypted")
     counted = source.observe(seen_source, F.count(F.lit(1)).alias("n"))
     sealed = encryption.encrypt_column(counted, master_keys, key_reference, column=column, output=output)
-    checked = width_checked(sealed, output, width).observe(seen_encrypted, F.count(F.lit(1)).alias("n"))
+    checked = (tables.within_width(sealed, output, width) if width else sealed).observe(seen_encrypted, F.count(F.lit(1)).alias("n"))
     return checked, seen_source, seen_encrypted
 
 
@@ -94,7 +87,9 @@ def encrypt_table(
     for part in target.split("."):
         tables.check_identifier(part)
     try:
-        rows, seen_source, seen_encrypted = encrypted_load(source, master_keys, key_reference, column)
+        rows, seen_source, seen_encrypted = encrypted_load(
+            source, master_keys, key_reference, column, width=env.TARGET_WIDTH if mode == "refresh" else None
+        )
         if mode == "refresh":
             ensure_target(spark, source, target)
             tables.refresh_table(rows, target, before_switch=before_switch)
@@ -112,6 +107,14 @@ def encrypt_table(
     return counts_frame(spark, seen_source.get["n"], seen_encrypted.get["n"], n_target)
 
 
+def row_hashes(df: DataFrame) -> DataFrame:
+    """Two hashes of each row, pinned to storage: what a table held, whatever happens to it later."""
+    scratch.ensure_checkpoint_dir(df.sparkSession)
+    columns = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in df.columns])
+    return df.select(F.xxhash64(nulls, *columns).alias("high"), F.xxhash64(F.lit(1), nulls, *columns).alias("low")).checkpoint(eager=True)
+
+
 def failed_load_report(
     source: DataFrame, master_keys: DataFrame, key_reference: str, target: str
 ) -> DataFrame:
@@ -121,8 +124,8 @@ def failed_load_report(
     n_changed, the target rows (as a multiset of all columns) that were not there before.
     """
     spark = source.sparkSession
-    before_location = tables.table_location(spark, target)
-    n_before = spark.table(target).count()
+    before = row_hashes(spark.table(target))
+    n_before = before.count()
     failed, reason = False, None
     try:
         encrypt_table(source, master_keys, key_reference, target)
@@ -131,8 +134,7 @@ def failed_load_report(
     except LoadFailed:
         failed, reason = True, "load_failed"
     after = spark.table(target)
-    before = spark.read.parquet(before_location)
-    diff = inspection.reconcile(before, after, after.columns)
+    diff = inspection.reconcile(before, row_hashes(after), before.columns)
     # Rows added plus rows removed, as multisets: the sum of copy-count differences.
     changed = diff.agg(F.coalesce(F.sum(F.abs(F.col("n_target") - F.col("n_source"))), F.lit(0)))
     n_after = after.count()
@@ -239,13 +241,13 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt user_order into a fresh target and return the counts observed around the write."""
     master_keys = table(spark, folder, KEY_CATALOG)
     target = f"{fresh_database(spark)}.{SOURCE}{ENCRYPTED_SUFFIX}"
-    return encrypt_table(source_table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0], target)
+    return encrypt_table(table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0], target)
 
 
 def encrypt_parquet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt user_order's id into a new Parquet folder and return the stored rows."""
     master_keys = table(spark, folder, KEY_CATALOG)
     return encrypt_parquet(
-        source_table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0],
+        table(spark, folder, SOURCE), master_keys, usable_key_ids(master_keys)[0],
         scratch.fresh_folder(spark, f"{SOURCE}{ENCRYPTED_SUFFIX}"),
     )

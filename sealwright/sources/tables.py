@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 class TableWriteError(RuntimeError):
@@ -24,7 +24,7 @@ class TableWriteError(RuntimeError):
 
 def check_identifier(name: str) -> str:
     """Accept plain SQL identifiers only; they are spliced into DDL, so nothing else may pass."""
-    if name is None or not IDENTIFIER.match(name):
+    if name is None or not IDENTIFIER.fullmatch(name):
         raise ValueError(f"not a plain identifier: {name!r}")
     return name
 
@@ -71,7 +71,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def column_definitions(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(column, declared type) pairs in table order, with CHAR/VARCHAR widths as declared."""
-    return [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
+    described = spark.sql(f"DESCRIBE TABLE {quote(name)}").limit(len(spark.table(name).columns))
+    return [(r["col_name"], r["data_type"]) for r in described.collect()]
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -148,6 +149,13 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 
+def within_width(df: DataFrame, column: str, width: int) -> DataFrame:
+    """Fail the evaluation when a value of ``column`` is longer than ``width`` characters, spaces included."""
+    c = F.col(column)
+    too_long = F.raise_error(F.lit(f"a value of {column} exceeds {width} characters"))
+    return df.withColumn(column, F.when(F.char_length(c) > width, too_long).otherwise(c))
+
+
 def _aligned(df: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     extra = [c for c in df.columns if c not in target_columns]
     if extra:
@@ -166,6 +174,17 @@ def append_table(df: DataFrame, name: str) -> None:
     _aligned(df, target_cols).write.insertInto(name, overwrite=False)
 
 
+def _repoint(spark: SparkSession, name: str, location: str) -> None:
+    """Move the table to ``location``; by default Spark would turn its CHAR and VARCHAR columns into STRING."""
+    setting = "spark.sql.preserveCharVarcharTypeInfo"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+    finally:
+        spark.conf.set(setting, before)
+
+
 def refresh_table(
     df: DataFrame,
     name: str,
@@ -174,8 +193,8 @@ def refresh_table(
     """Replace every row of ``name`` and keep its column definitions.
 
     The new rows are first written into a staging table created ``LIKE`` the target, inside a new
-    folder under the target's storage; declared CHAR/VARCHAR widths are enforced on that write, so an
-    oversize value fails it while the target is untouched.  Then the target is repointed at the staged
+    folder under the target's storage; an oversize value for a declared CHAR/VARCHAR width, trailing
+    spaces included, fails that write while the target is untouched.  A partitioned target is refused.  Then the target is repointed at the staged
     folder in one catalog update.  The previous folder is left in place for the operator's retention
     policy.  Returns the new location.
     """
@@ -183,7 +202,12 @@ def refresh_table(
     if _same_storage(df, spark, name):
         raise TableWriteError("refusing to refresh a table from itself")
     target_cols = [c for c, _ in column_definitions(spark, name)]
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise TableWriteError("refusing to refresh a partitioned table: its partitions keep their own locations")
     aligned = _aligned(df, target_cols)
+    for column, declared in column_definitions(spark, name):
+        if width := re.fullmatch(r"(?:var)?char\((\d+)\)", declared):
+            aligned = within_width(aligned, column, int(width[1]))
     database = name.rpartition(".")[0]
     staging = f"{database + '.' if database else ''}sealwright_staging_{uuid.uuid4().hex}"
     location = table_location(spark, name).rstrip("/")
@@ -193,7 +217,7 @@ def refresh_table(
         aligned.write.insertInto(staging, overwrite=True)
         if before_switch is not None:
             before_switch()
-        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{new_location}'")
+        _repoint(spark, name, new_location)
         spark.catalog.refreshTable(name)
     finally:
         # The staging table was created with a LOCATION, so it is external: dropping it removes only the

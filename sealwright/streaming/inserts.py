@@ -6,8 +6,8 @@ run as in the batch jobs.  Exactly-once output comes from two things together: t
 micro-batch.  Every output folder is partitioned by the micro-batch id and each batch overwrites only
 its own partition, so a micro-batch replayed after a crash replaces what its first attempt wrote.
 
-Duplicate deliveries of an insert_id are dropped against everything written by earlier micro-batches
-(an anti-join on ``insert_id`` that reads only that column), and inside a micro-batch by keeping the
+Duplicate deliveries of an insert_id are dropped against what earlier micro-batches wrote for the same
+insertion dates (an anti-join on ``insert_id`` that reads only those partitions), and inside a micro-batch by keeping the
 copy with the earliest received_at.  Unlike a watermark-bounded dedupe state, this stays exact for
 redeliveries that arrive days late.
 """
@@ -22,32 +22,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sealwright import keys
 from sealwright.operators import encryption
-from sealwright.plans.inserts import first_deliveries, fits_target
+from sealwright.plans.inserts import INSERTED_ON, first_deliveries, fits_target, on_dates_of, with_date
 from sealwright.sources.scratch import ensure_checkpoint_dir
 
 MICRO_BATCH = "micro_batch"
 
 DEDUPED_SCHEMA = (
     "insert_id bigint, batch_id bigint, id string, name string, birthdate date, "
-    "inserted_at timestamp, received_at timestamp, micro_batch bigint"
+    "inserted_at timestamp, received_at timestamp, micro_batch bigint, inserted_on date"
 )
-ENCRYPTED_SCHEMA = "insert_id bigint, id string, name string, birthdate date, encrypted_id string, micro_batch bigint"
-QUARANTINE_SCHEMA = "insert_id bigint, batch_id bigint, id string, name string, birthdate date, micro_batch bigint"
+ENCRYPTED_SCHEMA = "insert_id bigint, id string, name string, birthdate date, encrypted_id string, micro_batch bigint, inserted_on date"
+QUARANTINE_SCHEMA = "insert_id bigint, batch_id bigint, id string, name string, birthdate date, micro_batch bigint, inserted_on date"
 COUNTS_SCHEMA = (
     "batch_id bigint, n_received bigint, n_new bigint, n_null_ids bigint, n_quarantined bigint, "
     "n_appended bigint, micro_batch bigint"
 )
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` with the table's declared schema."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``folder``, one file or a folder of files, with its declared schema.
+
+    ``files_per_batch`` bounds a micro-batch; without it, one takes all files that have arrived.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    # A pattern, here of one name, lets the same stream read a single file or a folder.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(pattern)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -56,18 +57,20 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
         df.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MICRO_BATCH)
+        .partitionBy(MICRO_BATCH, *[c for c in df.columns if c == INSERTED_ON])
         .parquet(path)
     )
 
 
-def written_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """insert_ids written by micro-batches before ``batch_id`` (partition-pruned, one column read)."""
-    return spark.read.schema(schema).parquet(path).filter(F.col(MICRO_BATCH) < batch_id).select("insert_id")
+def written_before(spark: SparkSession, path: str, schema: str, batch_id: int, batch: DataFrame) -> DataFrame:
+    """insert_ids that micro-batches before ``batch_id`` wrote for the insertion dates in ``batch``."""
+    earlier = spark.read.schema(schema).parquet(path).filter(F.col(MICRO_BATCH) < batch_id)
+    return on_dates_of(earlier, batch).select("insert_id")
 
 
 def _prepare(spark: SparkSession, path: str, schema: str) -> None:
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(MICRO_BATCH).parquet(path)
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("ignore").partitionBy(MICRO_BATCH, *[c for c in empty.columns if c == INSERTED_ON]).parquet(path)
 
 
 def new_first_deliveries(batch: DataFrame, held: DataFrame) -> DataFrame:
@@ -76,7 +79,8 @@ def new_first_deliveries(batch: DataFrame, held: DataFrame) -> DataFrame:
 
 def dedupe_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        held = written_before(batch.sparkSession, output, DEDUPED_SCHEMA, batch_id)
+        batch = with_date(batch)
+        held = written_before(batch.sparkSession, output, DEDUPED_SCHEMA, batch_id, batch)
         write_batch_partition(new_first_deliveries(batch, held), output, batch_id)
 
     return write
@@ -93,22 +97,22 @@ def encrypt_writer(
     master_keys: DataFrame, key_reference: str, target: str, quarantine: str, counts: str
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        held = written_before(spark, target, ENCRYPTED_SCHEMA, batch_id).unionByName(
-            written_before(spark, quarantine, QUARANTINE_SCHEMA, batch_id)
+        spark, batch = batch.sparkSession, with_date(batch)
+        held = written_before(spark, target, ENCRYPTED_SCHEMA, batch_id, batch).unionByName(
+            written_before(spark, quarantine, QUARANTINE_SCHEMA, batch_id, batch)
         )
         # Checkpointed because three outputs read it: the anti-join runs once, before any output of
         # this micro-batch changes, and a lost executor cannot change what the later writes see.
         ensure_checkpoint_dir(spark)
         fresh = new_first_deliveries(batch, held).checkpoint(eager=True)
         write_batch_partition(
-            fresh.filter(~fits_target()).select("insert_id", "batch_id", "id", "name", "birthdate"),
+            fresh.filter(~fits_target()).select("insert_id", "batch_id", "id", "name", "birthdate", INSERTED_ON),
             quarantine,
             batch_id,
         )
         sealed = encryption.encrypt_column(fresh.filter(fits_target()), master_keys, key_reference)
         write_batch_partition(
-            sealed.select("insert_id", "id", "name", "birthdate", "encrypted_id"), target, batch_id
+            sealed.select("insert_id", "id", "name", "birthdate", "encrypted_id", INSERTED_ON), target, batch_id
         )
         received = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_received"))
         new = fresh.groupBy("batch_id").agg(

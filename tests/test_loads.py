@@ -7,10 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sealwright.functions import envelope as env
 from sealwright.operators import encryption
 from sealwright.plans import inserts, loads
 from sealwright.sources import scratch, tables
 from sealwright.streaming import inserts as streams
+from sealwright.streaming import jobs as stream_jobs
 
 from .reference import rows_equal
 
@@ -148,3 +150,54 @@ def test_job_entry_checks_arguments_and_loads(spark, small, master_keys, key_ref
     assert not tables.table_exists(spark, f"{schema}.user_order_encrypted")
     assert job.run(spark, small, args) == 0
     assert spark.table(f"{schema}.user_order_encrypted").count() == source(spark, small).count()
+
+
+def test_a_table_in_many_files_streams_like_one_file(spark, small):
+    folder = scratch.fresh_folder(spark, "parts")
+    rows = spark.read.parquet(os.path.join(small, "user_order_inserts.parquet"))
+    rows.repartition(3).write.parquet(f"{folder}/user_order_inserts.parquet")
+    for name in ("master_keys",):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
+    for job in (stream_jobs.stream_dedupe_inserts, stream_jobs.stream_batch_counts):
+        assert sorted(map(repr, job(spark, folder).collect())) == sorted(map(repr, job(spark, small).collect()))
+
+
+def test_a_batch_seen_in_part_is_completed(spark, small, master_keys, key_ref):
+    rows = spark.read.parquet(os.path.join(small, "user_order_inserts.parquet"))
+    state = scratch.fresh_folder(spark, "partial")
+    inserts.encrypt_new_batches(rows.filter("insert_id % 2 = 0"), master_keys, key_ref, state)
+    out = inserts.encrypt_new_batches(rows, master_keys, key_ref, state)
+    assert out.count() == inserts.first_deliveries(rows).filter(inserts.fits_target()).count()
+
+
+def test_refresh_refuses_partitioned_targets_and_wide_values(spark):
+    db = loads.fresh_database(spark)
+    spark.sql(f"CREATE TABLE {db}.parted (name STRING, day DATE) USING parquet PARTITIONED BY (day)")
+    with pytest.raises(tables.TableWriteError):
+        tables.refresh_table(spark.sql("SELECT 'a' AS name, DATE'2026-03-01' AS day"), f"{db}.parted")
+    spark.sql(f"CREATE TABLE {db}.narrow (name VARCHAR(5)) USING parquet")
+    tables.refresh_table(spark.sql("SELECT 'abc  ' AS name"), f"{db}.narrow")
+    with pytest.raises(Exception, match="exceeds 5 characters"):
+        tables.refresh_table(spark.sql("SELECT 'abc   ' AS name"), f"{db}.narrow")
+    assert spark.table(f"{db}.narrow").first()["name"] == "abc  "
+
+
+def test_a_damaging_failure_is_reported(spark, small, master_keys, key_ref, monkeypatch):
+    target = fresh_target(spark, stale(spark, small))
+    n = spark.table(target).count()
+
+    def damage(*args, **kwargs):
+        """A made-up failure that replaces the target's rows before it stops."""
+        tables.refresh_table(spark.sql("SELECT 'x' AS id, 'y' AS name, DATE'2000-01-01' AS birthdate, 'z' AS encrypted_id"), target)
+        raise loads.LoadFailed("stopped")
+
+    monkeypatch.setattr(loads, "encrypt_table", damage)
+    row = loads.failed_load_report(source(spark, small), master_keys, key_ref, target).first()
+    assert (row["failed"], row["n_before"], row["n_after"], row["n_changed"]) == (True, n, 1, n + 1)
+
+
+def test_trailing_line_breaks_are_rejected(spark):
+    with pytest.raises(ValueError):
+        tables.check_identifier("abc\n")
+    values = spark.createDataFrame([("AAA=",), ("AAA\n",), ("AA=\n",)], "v string")
+    assert [r[0] for r in values.select(env.is_strict_base64(F.col("v"))).collect()] == [True, False, False]
