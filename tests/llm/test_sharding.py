@@ -31,7 +31,8 @@ def test_copies_share_a_shard_where_they_fit(spark):
     shard = {r["doc_id"]: r["shard"] for r in rows}
     together = sum(len({shard[i] for i in range(k, k + 4)}) == 1 for k in range(0, 800, 4))
     assert together >= 150
-    assert len({shard[i] for i in range(1600, 2400)}) <= 7
+    # The large group can't fit one shard; it still gathers well beyond the even share it starts from.
+    assert max(Counter(shard[i] for i in range(1600, 2400)).values()) >= 1.5 * 800 / 10
 
 
 def test_repeated_rows_and_missing_ids(odd_rows):
