@@ -17,8 +17,8 @@ WINDOW = 128
 HIDDEN = 12
 #: Training reads about this many documents of each language, one window each, chosen by a hash of the id.
 DOCUMENTS_PER_LANGUAGE = 800
-#: Windows read together.
-BATCH = 4096
+#: Windows read together; more take more memory and no less time.
+BATCH = 1024
 
 Direction = dict[str, np.ndarray]
 
