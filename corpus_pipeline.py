@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealwright.llm.bpe import decode_tokens, default_ranks, encode_texts
+from sealwright.llm.bpe import default_ranks, encode_and_decode
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.language_id import UNDETERMINED, label_languages, learn_languages
 from sealwright.llm.mixing import mix_sources
@@ -49,7 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its very text."""
-    coded = decode_tokens(encode_texts(docs, default_ranks()), default_ranks())
+    coded = encode_and_decode(docs, default_ranks())
     intact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), intact.alias("intact"))
 

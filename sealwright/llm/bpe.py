@@ -12,6 +12,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealwright.llm.words import small_batches
+
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of up to this many characters are encoded at once; longer ones are halved.
@@ -92,6 +94,23 @@ def _encoder(path: str) -> tuple[Callable[[str], np.ndarray], Callable[[list[int
     return lambda text: np.array(encoding.encode_ordinary(text), np.uint32), encoding.decode_bytes
 
 
+def _ids_of(texts: pa.Array, to_ids: Callable[[str], np.ndarray]) -> pa.Array:
+    ids = [encode_tree(text.as_py() or "", to_ids) for text in texts]
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))
+
+
+def _bytes_of(rows: pa.Array, to_bytes: Callable[[list[int]], bytes]) -> pa.Array:
+    ids, ends = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(rows), 0))
+    return pa.array([decode_tree(ids[a:b], to_bytes) for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+
+
+def _in_small_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in order, in arrays of a few megabytes."""
+    for part in small_batches((pa.RecordBatch.from_arrays([texts], ["text"]) for texts in batches), 0, 1 << 22):
+        yield part.column(0)
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """``docs`` with ``tokens_col``: the token ids of each whole text, as an array of integers.
 
@@ -101,10 +120,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", token
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids, _ = _encoder(ranks_path)
-        for texts in batches:
-            ids = [encode_tree(text.as_py() or "", to_ids) for text in texts]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))
+        for texts in _in_small_parts(batches):
+            yield _ids_of(texts, to_ids)
 
     return docs.withColumn(tokens_col, F.arrow_udf(encode, "array<int>")(F.col(text_col).cast("string")))
 
@@ -115,19 +132,31 @@ def decode_tokens(docs: DataFrame, ranks_path: str, tokens_col: str = "tokens",
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, to_bytes = _encoder(ranks_path)
         for rows in batches:
-            ids, ends = rows.flatten().to_numpy(zero_copy_only=False), np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(rows), 0))
-            yield pa.array([decode_tree(ids[a:b], to_bytes) for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+            yield _bytes_of(rows, to_bytes)
 
     return docs.withColumn(bytes_col, F.arrow_udf(decode, "binary")(F.col(tokens_col)))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, text_col: str = "text", tokens_col: str = "tokens", bytes_col: str = "decoded") -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one pass, so that a task needs one Python process and not two."""
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        to_ids, to_bytes = _encoder(ranks_path)
+        for texts in _in_small_parts(batches):
+            ids = _ids_of(texts, to_ids)
+            yield pa.StructArray.from_arrays([ids, _bytes_of(ids, to_bytes)], ["tokens", "decoded"])
+
+    coded = F.arrow_udf(both, "struct<tokens:array<int>,decoded:binary>")(F.col(text_col).cast("string"))
+    return docs.withColumn("_coded", coded).withColumns({tokens_col: F.col("_coded.tokens"), bytes_col: F.col("_coded.decoded")}).drop("_coded")
+
+
 def token_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``, from a full round trip.
 
     Ids are digested in decimal, joined by one space.  An empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    coded = decode_tokens(encode_texts(texts, ranks_path), ranks_path)
+    coded = encode_and_decode(texts, ranks_path)
     return coded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

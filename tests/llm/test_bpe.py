@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sealwright.llm.bpe import decode_tokens, default_ranks, encode_texts, encode_tree, load_encoding, token_digests
+from sealwright.llm.bpe import decode_tokens, default_ranks, encode_and_decode, encode_texts, encode_tree, load_encoding, token_digests
 
 ENCODING = load_encoding(default_ranks())
 
@@ -33,4 +33,5 @@ def test_other_columns_stay(odd_rows):
     coded = decode_tokens(encode_texts(odd_rows, default_ranks()), default_ranks())
     assert coded.columns == [*odd_rows.columns, "tokens", "decoded"]
     assert sorted(bytes(r["decoded"]).decode() for r in coded.collect()) == sorted(r["text"] or "" for r in odd_rows.collect())
+    assert encode_and_decode(odd_rows, default_ranks()).exceptAll(coded).isEmpty()
     assert encode_texts(odd_rows.limit(0), default_ranks()).count() == 0
