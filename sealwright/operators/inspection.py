@@ -8,6 +8,7 @@ global aggregations that combine partially on every partition before one tiny me
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -267,12 +268,15 @@ def approx_length_quantiles(
 
 
 def approx_heavy_hitters(df: DataFrame, column: str = "id", fraction: float = 0.01) -> DataFrame:
-    """Values carrying at least ``fraction`` of all rows, found in one aggregation pass.
+    """Values carrying at least ``fraction`` of all rows, with estimated counts, in one pass over the table.
 
-    The per-value count combines partially on each partition, so a hot value costs one row per
-    partition in the shuffle and the reported counts are exact (well inside any approximation bound).
-    The total comes from a scalar subquery, a column-free count of the same table.
+    A frequent-items sketch of bounded size per partition replaces a shuffle of every distinct value.  It
+    tracks 100 / ``fraction`` values, so that an estimate is at most 3% of the threshold above the true count and never
+    below it: no value over the threshold is missed.  NULLs count as rows, but are not reported.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") >= total * fraction).select(column, F.col("n").cast("double").alias("est_rows"))
+    most = math.ceil(2 / fraction)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(50 * most))
+    found = df.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.filter(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * fraction)).select(
+        F.col("item").alias(column), F.col("count").cast("double").alias("est_rows")
+    )

@@ -164,8 +164,8 @@ def id_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def inspect_encrypted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Post-load inspection summary: source and target counts, preview size and NULL envelopes.
 
-    The listing and preview are built as DataFrames (the preview is what an operator reads); the summary
-    counts come from one aggregation per table.
+    The source is listed in order and the first target rows are previewed, both numbered from 1; the
+    highest numbers are the counts of the summary.  No value of either leaves the cluster.
     """
     source = table(spark, folder, SOURCE)
     target = table(spark, folder, TARGET)
@@ -174,8 +174,9 @@ def inspect_encrypted_load(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_target_rows"),
         F.count_if(F.col("encrypted_id").isNull()).alias("n_null_envelopes"),
     )
-    n_source = source.agg(F.count(F.lit(1)).alias("n_source_rows"))
-    n_preview = preview.agg(F.count(F.lit(1)).alias("n_preview_rows"))
+    listing = inspection.ordered_listing(source, ["id", "name", "birthdate"])
+    n_source = listing.agg(F.coalesce(F.max("row_no"), F.lit(0)).alias("n_source_rows"))
+    n_preview = preview.agg(F.coalesce(F.max("row_no"), F.lit(0)).alias("n_preview_rows"))
     # Each single-row aggregate enters as a scalar subquery, so no join is planned.
     return counts.select(
         n_source.scalar().alias("n_source_rows"),

@@ -69,6 +69,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_exists_exactly(spark: SparkSession, name: str) -> bool:
+    """Like ``table_exists``, but the table's own name must match in case too."""
+    namespace, _, own = name.rpartition(".")
+    return table_exists(spark, name) and any(t.name == own for t in spark.catalog.listTables(namespace or None))
+
+
 def column_definitions(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(column, declared type) pairs in table order, with CHAR/VARCHAR widths as declared."""
     described = spark.sql(f"DESCRIBE TABLE {quote(name)}").limit(len(spark.table(name).columns))
@@ -84,7 +90,7 @@ def preflight(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Per name: does the table exist, and its row and column counts (NULL counts when absent)."""
     parts = []
     for name in names:
-        if table_exists(spark, name):
+        if table_exists_exactly(spark, name):
             t = spark.table(name)
             parts.append(
                 t.agg(F.count(F.lit(1)).alias("n_rows")).select(
