@@ -18,8 +18,10 @@ from sealwright.llm.words import WordHasher, mix, runs, small_batches
 SHINGLE_WORDS = 5
 #: The chance that a pair right at the threshold shares no band.
 MISS_RATE = 2e-5
-#: Members of a bucket that one task compares at a time.
+#: Documents on each side of one comparison, about.
 BLOCK = 1000
+#: Counters that shingles share when rare ones are told from common ones.
+SLOTS = 1 << 20
 
 _SKETCH = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
 
@@ -122,6 +124,86 @@ def _compare_block(percent: int):
     return compare
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles.view(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """How many shingles fall on each of ``SLOTS`` counters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=SLOTS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SLOTS, np.int64)
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``bucket, doc_id, component, short``: the rarest shingles of each set, as buckets in which all linked pairs meet.
+
+    All sets are put in one order, rare shingles first.  The first shingle that two linked sets share leaves
+    room for their whole intersection behind it.  So it is among the first of either set, and among still
+    fewer of the smaller one: these are marked ``short``.  Pages of one template differ in their rare
+    shingles, so they hardly meet.
+    """
+    common = _commonness(sets)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, short, sizes = [np.empty(0, np.int64)], [np.empty(0, bool)], []
+            for value in batch.column(2):
+                own = value.values.to_numpy()
+                n = len(own)
+                upto = n - -(-percent * n // 100) + 1
+                keys.append(own[np.lexsort((own, common[_slots(own)]))[:upto]])
+                short.append(np.arange(upto) <= n - -(-2 * percent * n // (100 + percent)))
+                sizes.append(upto)
+            row = np.repeat(np.arange(batch.num_rows), np.array(sizes, np.int64))
+            columns = [pa.array(np.concatenate(keys)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(np.concatenate(short))]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "component", "short"])
+
+    return sets.select("doc_id", "component", "shingles").mapInArrow(rarest, "bucket long, doc_id long, component long, short boolean")
+
+
+def _open_buckets(entries: DataFrame) -> DataFrame:
+    """Buckets that hold several components: the largest one, and how many documents each comparison has on either side."""
+    parts = entries.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.count_if("short").alias("short"))
+    top = F.max(F.struct("n", "component", "short")).alias("top")
+    found = parts.groupBy("bucket").agg(top, F.sum("n").alias("n"), F.sum("short").alias("short"), F.count("*").alias("parts")).filter("parts > 1")
+    outside = F.col("short") - F.col("top.short")
+    return found.select(
+        "bucket", F.col("top.component").alias("largest"), outside.alias("probes"), F.col("n").alias("members"),
+        (F.col("n") - F.col("top.n") - outside).alias("long_probes"), F.col("top.short").alias("short_members"),
+    )
+
+
+def _blocks(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Documents of open buckets, dealt into comparisons of about ``BLOCK`` by ``BLOCK`` documents.
+
+    Of each pair one document lies outside the largest component and one is ``short``.  If one is both, it is
+    compared with the whole bucket; other documents outside are compared with the short ones of the largest.
+    """
+    outside = F.col("component") != F.col("largest")
+    role = lambda when, second, probe, own, other: F.when(
+        when & (F.col(own) > 0) & (F.col(other) > 0),
+        F.struct(F.lit(second).alias("second"), F.lit(probe).alias("probe"), F.ceil(F.col(own) / BLOCK).alias("own"), F.ceil(F.col(other) / BLOCK).alias("other")),
+    )
+    roles = F.array_compact(F.array(
+        role(F.lit(True), False, False, "members", "probes"), role(outside & F.col("short"), False, True, "probes", "members"),
+        role(~outside & F.col("short"), True, False, "short_members", "long_probes"), role(outside & ~F.col("short"), True, True, "long_probes", "short_members"),
+    ))
+    dealt = entries.join(buckets, "bucket").select("bucket", "doc_id", "component", F.explode(roles).alias("role")).select("bucket", "doc_id", "component", "role.*")
+    dealt = dealt.withColumn("mine", F.pmod(F.xxhash64("doc_id"), F.col("own"))).withColumn("theirs", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other") - 1)))
+    pick = lambda a, b: F.when(F.col("probe"), F.col(a)).otherwise(F.col(b))
+    return dealt.select("bucket", "second", pick("mine", "theirs").alias("i"), pick("theirs", "mine").alias("j"), "doc_id", "component", "probe")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -134,8 +216,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     Documents with equal sets form a class first, and only the smallest of each class is compared, so copies
     cost nothing more.  Documents that share a band are compared in two steps.  Each is compared with the
     band's smallest document, which joins most of a group of near copies at linear cost.  Where a bucket
-    still holds several components, its documents outside the largest one are compared with all others in
-    blocks of bounded size.  Every pair of a bucket is thereby confirmed, refused, or joined already.
+    still holds several components, its documents outside the largest one are compared with all others, in
+    blocks of bounded size on both sides.  If they are many, only those that share a rare shingle are, which
+    all linked pairs do.  Every pair of a bucket is thereby confirmed, refused, or joined already.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketched = checkpointed(sketches(texts, percent))
@@ -156,16 +239,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     joined = connected_components(links)
 
     # Buckets whose members beside the leader lie in several components have pairs not yet compared.
-    placed = members.join(joined, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", "leader", "members", F.coalesce("component", "doc_id").alias("component"))
+    placed = members.join(joined, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", "leader", F.coalesce("component", "doc_id").alias("component"))
     placed = checkpointed(placed)
-    counts = placed.filter("doc_id <> leader").groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    open_members = placed.join(mixed.select("bucket", "largest"), "bucket").filter("doc_id <> leader")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = open_members.select("bucket", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block"), "doc_id", "component", F.lit(False).alias("probe"))
-    probes = open_members.filter("component <> largest").select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "doc_id", "component", F.lit(True).alias("probe"))
-    work = own.unionByName(probes).join(sets, "doc_id")
-    more = work.groupBy("bucket", "block").applyInPandas(_compare_block(percent), "a long, b long")
+    entries = placed.filter("doc_id <> leader").select("bucket", "doc_id", "component", F.lit(True).alias("short"))
+    buckets = checkpointed(_open_buckets(entries))
+    work = _blocks(entries, buckets.filter(F.col("probes") <= BLOCK))
+    crowded = buckets.filter(F.col("probes") > BLOCK).select("bucket")
+    if not crowded.isEmpty():
+        crowd = entries.join(crowded, "bucket").select("doc_id", "component").distinct()
+        rare = checkpointed(rare_shingles(checkpointed(sets.join(crowd, "doc_id")), percent))
+        work = work.unionByName(_blocks(rare, _open_buckets(rare)))
+    more = work.join(sets, "doc_id").groupBy("bucket", "second", "i", "j").applyInPandas(_compare_block(percent), "a long, b long")
 
     merged = connected_components(more).select(F.col("id").alias("part"), F.col("component").alias("whole"))
     found = classes.join(joined, F.col("doc_id") == F.col("id"), "left").withColumn("part_id", F.coalesce("component", "doc_id"))

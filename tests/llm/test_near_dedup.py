@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from sealwright.llm import near_dedup
 from sealwright.llm.near_dedup import near_duplicates
 
 
@@ -49,6 +50,25 @@ def test_chain_of_near_copies_and_a_large_group(spark):
     assert {r["component_id"] for r in found if r["doc_id"] >= 1000} == {1000}
 
 
+def test_pages_of_one_template_are_compared_in_small_blocks(spark, monkeypatch):
+    page = lambda k, own: " ".join([f"t{i}" for i in range(160)] + [f"p{k}x{i}" for i in range(own)])
+    rows = [(k, page(k, 34 + k % 5)) for k in range(300)]  # alike at about 0.7
+    rows += [(1000 + k, page(k, 34 + k % 5) + f" end{k}") for k in range(0, 300, 10)]
+    compare_block = near_dedup._compare_block
+
+    def limited(percent):
+        def compare(rows):
+            assert len(rows) <= 100
+            return compare_block(percent)(rows)
+
+        return compare
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    monkeypatch.setattr(near_dedup, "_compare_block", limited)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == components({d: shingles(t) for d, t in rows}, 80)
+
+
 def test_repeated_rows_and_missing_ids(odd_rows):
     assert near_duplicates(odd_rows).count() == odd_rows.count()
     assert near_duplicates(odd_rows.limit(0)).count() == 0
