@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ def _propagate(cells: DataFrame, free: DataFrame) -> DataFrame:
     quotas = quotas.withColumn("before", F.coalesce(F.sum("wanted").over(order), F.lit(0)))
     quotas = quotas.join(F.broadcast(free.withColumnRenamed("shard", "to")), "to")
     quotas = quotas.select("to", "bucket", "wanted", F.greatest(F.lit(0), F.least("wanted", F.col("free") - F.col("before"))).alias("admitted"))
-    moved = F.coalesce(F.expr("n * admitted div wanted"), F.lit(0))
+    inside = Window.partitionBy("to", "bucket").orderBy("n", "group", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    asked = asked.withColumn("ahead", F.coalesce(F.sum("n").over(inside), F.lit(0)))
+    moved = F.when(F.col("admitted") > F.col("ahead"), F.least("n", F.col("admitted") - F.col("ahead"))).otherwise(0)
     asked = asked.join(F.broadcast(quotas), ["to", "bucket"], "left").withColumn("moved", moved)
     parts = F.array(
         F.struct(F.col("shard"), (F.col("n") - F.col("moved")).alias("n")), F.struct(F.col("to").alias("shard"), F.col("moved").alias("n"))
@@ -49,13 +53,26 @@ def _propagate(cells: DataFrame, free: DataFrame) -> DataFrame:
     )
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _starting_ends(places: list[int], linked: int, large: int) -> list[int]:
+    """How many linked documents start in each shard and those before it.
+
+    The first shards are filled with the ``large`` documents whose groups exceed a shard; the others get even
+    parts of the rest and keep room for groups to gather.
+    """
+    ends = list(accumulate(places))
+    full = next((e for e in ends if e >= large), 0) if large else 0
+    rest, room = max(0, linked - full), max(1, ends[-1] - full)
+    return [min(e, linked) if e <= full else min(full, linked) + rest * (e - full) // room for e in ends]
+
+
+def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
 
     The law is ``rows``: shards hold equally many documents, or one more.  Documents with equal texts are
-    linked.  Linked documents start spread evenly, then move in ``rounds`` rounds of label propagation
-    towards the shard that holds most of their group, as far as that shard has room; a group larger than a
-    shard fills several.  Unlinked documents then take the free places.
+    linked.  Linked documents start group by group: groups larger than a shard fill as many as they need, and
+    the others are dealt evenly.  Groups cut between shards then move by label propagation towards the shard
+    that holds most of them, as far as it has room, until a round moves nothing.  Unlinked documents take the
+    free places.
 
     ``size`` is the text's UTF-8 bytes plus 16.  A null text has size 16, the checksum of no bytes, and no
     links.  Rows with a repeated id are placed one by one.  An empty table gives no rows.
@@ -67,25 +84,32 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, id_col:
     ))
     spark, total = docs.sparkSession, rows.count()
     per_task = max(1, -(-total // ROWS_PER_BUCKET))
+    places = [total // shards + (s < total % shards) for s in range(shards)]
     capacity = spark.range(shards).select(
         F.col("id").cast("int").alias("shard"), (F.lit(total // shards) + (F.col("id") < total % shards).cast("long")).alias("places")
     )
 
     groups = rows.filter("group is not null").groupBy("group").agg(F.count("*").alias("copies")).filter("copies > 1")
-    groups = checkpointed(groups.withColumn("part", F.pmod(F.xxhash64("group"), F.lit(per_task))))
+    large = F.col("copies") > total // shards
+    groups = checkpointed(groups.withColumn("part", F.when(large, -1).otherwise(F.pmod(F.xxhash64("group"), F.lit(per_task)))))
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     parts = groups.groupBy("part").agg(F.sum("copies").alias("in_part"))
     parts = parts.withColumn("start", F.coalesce(F.sum("in_part").over(earlier(Window.orderBy("part"))), F.lit(0)))
     start = F.col("start") + F.coalesce(F.sum("copies").over(earlier(Window.partitionBy("part").orderBy("group"))), F.lit(0))
-    # Dealing all linked documents out in turn keeps every shard within its places from the start.
-    turn = F.explode(F.expr(f"sequence(0, cast(least(copies, {shards}) - 1 as int))"))
-    cells = groups.join(parts, "part").withColumn("start", start).select("group", "copies", "start", turn.alias("i")).select(
-        "group", F.expr(f"cast((start + i) % {shards} as int)").alias("shard"),
-        F.expr(f"copies div {shards} + if(i < copies % {shards}, 1, 0)").alias("n"),
-    )
-    cells = checkpointed(cells.filter("n > 0"))
-    for _ in range(rounds):
+    sums = groups.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum(F.when(large, F.col("copies"))), F.lit(0))).first()
+    stops = _starting_ends(places, *sums)
+    line = lambda numbers: F.array(*[F.lit(e).cast("long") for e in numbers])
+    passed = lambda place: F.size(F.filter(line(stops), lambda e: e <= place))
+    cells = groups.join(parts, "part").withColumn("start", start).withColumn("stop", F.col("start") + F.col("copies"))
+    cells = cells.withColumn("shard", F.explode(F.sequence(passed(F.col("start")), passed(F.col("stop") - 1))))
+    inside = F.least("stop", F.get(line(stops), F.col("shard"))) - F.greatest("start", F.get(line([0, *stops[:-1]]), F.col("shard")))
+    cells = checkpointed(cells.select("group", "shard", inside.alias("n")).filter("n > 0"))
+    # Every move brings a group closer together, which the sum of squares tells.
+    gathered = lambda: cells.agg(F.sum(F.col("n").cast("decimal(38,0)") * F.col("n"))).first()[0]
+    before, now = None, gathered()
+    while now != before:
         cells = checkpointed(_propagate(cells, _loads(cells, capacity)))
+        before, now = now, gathered()
 
     free = {r["shard"]: r["free"] for r in _loads(cells, capacity).collect()}  # one row per shard
     ends = [sum(free[s] for s in range(k + 1)) for k in range(shards)]
@@ -99,7 +123,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 4, id_col:
         "cells", F.struct(F.col("rank").alias("left"), F.lit(-1).alias("shard")),
         lambda a, c: F.struct((a["left"] - c["n"]).alias("left"), F.when((a["left"] >= 0) & (a["left"] < c["n"]), c["shard"]).otherwise(a["shard"]).alias("shard")),
     )["shard"]
-    by_place = F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= F.col("rank")))
+    by_place = F.size(F.filter(line(ends), lambda e: e <= F.col("rank")))
     sharded = checkpointed(ranked.select("doc_id", "size", "text_crc32", F.when(F.col("group").isNull(), by_place).otherwise(by_cell).cast("int").alias("shard")))
     return with_rank(sharded, ["shard"], "doc_id", max(1, per_task // shards), "slot").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

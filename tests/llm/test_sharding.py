@@ -31,10 +31,17 @@ def test_copies_share_a_shard_where_they_fit(spark):
     shard = {r["doc_id"]: r["shard"] for r in rows}
     together = sum(len({shard[i] for i in range(k, k + 4)}) == 1 for k in range(0, 800, 4))
     assert together >= 150
-    # The large group can't fit one shard; it still gathers well beyond the even share it starts from.
+    assert len({shard[i] for i in range(1600, 2400)}) <= 7
     assert max(Counter(shard[i] for i in range(1600, 2400)).values()) >= 1.5 * 800 / 10
 
 
+def test_a_third_of_all_rows_fills_only_the_shards_it_needs(spark):
+    texts = {i: "hot" if i % 3 == 0 else f"text {i // 12}" if i % 2 else f"single {i}" for i in range(2400)}
+    rows = balanced_shards(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 40).collect()
+    check_places(rows, texts, 40)
+    assert len({r["shard"] for r in rows if r["doc_id"] % 3 == 0}) <= 14
+
+
 def test_repeated_rows_and_missing_ids(odd_rows):
     assert balanced_shards(odd_rows, 3).count() == odd_rows.count()
     assert balanced_shards(odd_rows.limit(0), 3).count() == 0
