@@ -61,15 +61,15 @@ def _tiles(vectors: DataFrame, axes: np.ndarray, count: int) -> DataFrame:
             part = table.slice(k, TILE).combine_chunks()
             raw = _matrix(part["embedding"].combine_chunks())
             turned = _unit(raw) @ axes
-            packed = [part["vec_id"].to_numpy().tobytes(), part["copies"].to_numpy().tobytes(), raw.tobytes()]
+            packed = [part["key"].to_numpy().tobytes(), part["copies"].to_numpy().tobytes(), raw.tobytes()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(part["vec_id"][0].as_py())]), *[pa.array([x], pa.binary()) for x in packed], pa.array([turned.min(0).tolist()]), pa.array([turned.max(0).tolist()])],
+                [pa.array([part["key"][0].as_py()]), *[pa.array([x], pa.binary()) for x in packed], pa.array([turned.min(0).tolist()]), pa.array([turned.max(0).tolist()])],
                 ["tile", "ids", "copies", "vectors", "low", "high"],
             )
 
-    ranged = vectors.withColumn("first", first).repartitionByRange(count, "first", "vec_id").sortWithinPartitions("first", "vec_id")
+    ranged = vectors.withColumn("first", first).repartitionByRange(count, "first", "key").sortWithinPartitions("first", "key")
     schema = "tile long, ids binary, copies binary, vectors binary, low array<double>, high array<double>"
-    return ranged.select("vec_id", "copies", "embedding").mapInArrow(pack, schema)
+    return ranged.select("key", "copies", "embedding").mapInArrow(pack, schema)
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def _compare_tiles(axes: np.ndarray, least: float):
         links = np.bincount(a, weights[b_place], n) + np.bincount(b_place, weights[a], n)
         label = _smallest_reachable(n, a, b_place)
         linked = np.flatnonzero(links)
-        return pa.table({"vec_id": everyone[linked], "other": everyone[label[linked]], "n": links[linked].astype(np.int64)})
+        return pa.table({"key": everyone[linked], "other": everyone[label[linked]], "n": links[linked].astype(np.int64)})
 
     return compare
 
@@ -152,9 +152,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     Vectors with a cosine of ``least`` or more, in double precision, are linked.  ``component_id`` is the
     smallest id reachable over links, itself included; the vector with that id is kept.  Vectors that are
     null, all zero, or hold null or non-finite numbers have no links, and vectors of different lengths have
-    none with each other.  An empty table gives no rows.
+    none with each other.  A vector without an id counts as any other, but is never the smallest, and its
+    ``kept`` is null.  An empty table gives no rows.
 
-    Equal vectors form a class, and only the smallest id of each class is compared.  Every pair of tiles is
+    Equal vectors form a class, which is compared once, under a key of its own.  Every pair of tiles is
     compared unless the ranges of their coordinates lie too far apart.  Tasks return counts and connecting
     links only, so a crowd of similar vectors never leaves a task as pairs.  The work still grows with the
     square of the number of distinct vectors.
@@ -162,19 +163,22 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.filter(F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False)))
-    classes = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    classes = checkpointed(classes.withColumn("key", F.monotonically_increasing_id()))
     compared = None
     for width, count in classes.groupBy(F.size("embedding")).count().collect():  # one row per length
-        own = classes.filter(F.size("embedding") == width).select(F.col("first_id").alias("vec_id"), "copies", "embedding")
+        own = classes.filter(F.size("embedding") == width).select("key", "copies", "embedding")
         found = _links_of_width(own, width, count, least)
         compared = found if compared is None else compared.unionByName(found)
     if compared is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     compared = checkpointed(compared)
-    counts = compared.groupBy("vec_id").agg(F.sum("n").alias("n"))
-    components = connected_components(compared.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
-    placed = classes.join(counts, F.col("first_id") == F.col("vec_id"), "left").drop("vec_id").join(components, F.col("first_id") == F.col("id"), "left")
-    placed = placed.select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id"))
+    counts = compared.groupBy("key").agg(F.sum("n").alias("n"))
+    components = checkpointed(connected_components(compared.select(F.col("key").alias("a"), F.col("other").alias("b"))))
+    smallest = components.join(classes.select("key", "first_id"), F.col("id") == F.col("key")).groupBy("component").agg(F.min("first_id").alias("smallest"))
+    named = components.join(smallest, "component").select(F.col("id").alias("key"), "smallest")
+    placed = classes.join(counts, "key", "left").join(named, "key", "left")
+    placed = placed.select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(placed, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
@@ -182,7 +186,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
 
 
 def _links_of_width(vectors: DataFrame, width: int, count: int, least: float) -> DataFrame:
-    """``vec_id, other, n`` for vectors of one length, from every pair of tiles that can hold links."""
+    """``key, other, n`` for vectors of one length, from every pair of tiles that can hold links."""
     axes = principal_axes(vectors, width)
     tiles = checkpointed(_tiles(vectors, axes, -(-count // TILE)))
     # Linked vectors differ by at most ``reach`` in their first coordinate, so their tiles meet in a cell of it.
@@ -195,4 +199,4 @@ def _links_of_width(vectors: DataFrame, width: int, count: int, least: float) ->
     near = ranges.join(partners, "cell").filter("i <= tile").filter(apart <= reach**2).select("i", "tile").distinct()
     sides = F.when(F.col("i") == F.col("tile"), F.array(F.col("i"))).otherwise(F.array("i", "tile"))
     wanted = near.select("i", F.col("tile").alias("j"), F.posexplode(sides).alias("side", "tile"))
-    return wanted.join(tiles.drop("low", "high"), "tile").groupBy("i", "j").applyInArrow(_compare_tiles(axes, least), "vec_id long, other long, n long")
+    return wanted.join(tiles.drop("low", "high"), "tile").groupBy("i", "j").applyInArrow(_compare_tiles(axes, least), "key long, other long, n long")

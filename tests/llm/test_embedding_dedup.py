@@ -36,5 +36,12 @@ def test_links_match_all_cosines(spark, small, monkeypatch, tile):
     assert found == want | {i: (0, i) for i, _ in odd}
 
 
+def test_linked_vectors_without_an_id(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.01]), (3, [1.0, 0.02]), (None, [0.0, 1.0]), (9, [-1.0, 0.0]), (9, [0.0, -1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    want = [(None, 2, 3, None), (5, 2, 3, False), (3, 2, 3, True), (None, 0, None, None), (9, 0, 9, True), (9, 0, 9, True)]
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
