@@ -25,9 +25,13 @@ def _kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or hold no letter go."""
-    labelled = label_languages(docs, learn_languages(docs), lang_col="_lang", score_col="_score")
-    return labelled.filter(F.col("_lang") != UNDETERMINED).drop("_lang", "_score")
+    """Documents with a letter in their text, each with its ``lang``.
+
+    A missing one is filled in by what the labelled documents teach; it stays null if none is labelled.
+    """
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(written, learn_languages(docs), lang_col="_lang", score_col="_score")
+    return labelled.withColumn("lang", F.coalesce("lang", F.nullif("_lang", F.lit(UNDETERMINED)))).drop("_lang", "_score")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
