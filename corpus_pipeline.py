@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealwright.llm.bpe import default_ranks, encode_and_decode
+from sealwright.llm.common import checkpointed
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.language_id import UNDETERMINED, label_languages, learn_languages
 from sealwright.llm.mixing import mix_sources
@@ -45,10 +46,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, so that sources come near their target shares."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    taken = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_id", "_copy", "copies")
+    """Documents as often as the mix takes them, so that sources come near their target shares.
+
+    Rows are told apart by a stored number, so those without a ``doc_id`` or with a repeated one are taken too.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_sources(rows, id_col="_row").filter("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_row", "_copy", "copies")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

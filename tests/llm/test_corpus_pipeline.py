@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from corpus_pipeline import in_a_language
+from corpus_pipeline import in_a_language, mixed
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -14,3 +16,9 @@ def test_documents_without_a_label_stay(spark, lang):
     found = in_a_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert {r["doc_id"] for r in found} == {*range(20), 30, None}
     assert {r["lang"] for r in found} == {lang}
+
+
+def test_mix_takes_documents_with_missing_and_repeated_ids(spark):
+    rows = [(None, f"unnamed document {k}", "en", "a") for k in range(30)] + [(7, f"repeated id {k}", "en", "b") for k in range(30)]
+    found = Counter(r["text"] for r in mixed(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    assert found == {text: 2 if source == "a" else 1 for _, text, _, source in rows}
