@@ -24,8 +24,15 @@ _HEX = re.compile("[0-9a-f]{32,}")
 _PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_BREAK = re.compile(r"\s+")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
-_CONTROL = re.compile("[\x00-\x08\x0e-\x1f\x7f]")
+#: Text in UTF-8 without control characters, as long as the shortest secret at least.
+_TEXT = re.compile(
+    rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){14,}+"
+)
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: Compressed data of more than this many bytes, unpacked, stays packed: it cannot be held in a task.
 LARGEST_LAYER = 1 << 27
 
@@ -98,7 +105,7 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode: Callable[[str], list[t
         position = end + 1
 
 
-def _decompress(data: bytes) -> bytes | None:
+def _decompress(data: bytes | memoryview) -> bytes | None:
     """The content of gzip, zlib, bzip2 or xz data; null for anything else."""
     unpack = None
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
@@ -114,35 +121,45 @@ def _decompress(data: bytes) -> bytes | None:
     return out if out is not None and len(out) <= LARGEST_LAYER else None
 
 
+def _runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Base64 digits in the text, within a line and over line breaks, and the place of each digit and padding."""
+    for m in _BASE64.finditer(text):
+        yield m.group().rstrip("=").encode().translate(_URL_SAFE), np.arange(m.start(), m.end())
+    for m in _WRAPPED.finditer(text) if "\n" in text else ():
+        breaks = [(b.start(), b.end()) for b in _BREAK.finditer(text, m.start(), m.end())]
+        begins, ends = [m.start(), *[b for _, b in breaks]], [*[a for a, _ in breaks], m.end()]
+        places = np.concatenate([np.arange(a, b) for a, b in zip(begins, ends, strict=True)])
+        yield _BREAK.sub("", m.group()).rstrip("=").encode().translate(_URL_SAFE), places
+
+
 def _unpacked(layer: Layer) -> Iterator[Layer]:
     """Texts in Base64 in the layer, compressed any number of times or not at all.
 
-    Characters of a text that is only Base64 map to the digits that hold them, others to the whole run.
+    What stands before the encoded text, such as a path, can belong to the same run of digits.  So each run is
+    decoded from its first four digits on: one of these ways meets any start.  Characters of a text that is only
+    Base64 map to the digits that hold them, others to the run from the start of the compressed data.
     """
-    for m in _BASE64.finditer(layer.text):
-        digits = m.group().rstrip("=").encode().translate(_URL_SAFE)
-        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-        try:
+    for run, places in _runs(layer.text):
+        for shift in range(4):
+            digits, at = run[shift:], places[shift:]
+            if len(digits) < 19:  # fewer hold no secret
+                break
+            digits = digits[: len(digits) - (len(digits) % 4 == 1)]
             data = binascii.a2b_base64(digits + b"=" * (-len(digits) % 4))
-        except binascii.Error:
-            continue
-        packed, seen = False, set()
-        while (inner := _decompress(data)) is not None and (digest := hashlib.sha256(inner).digest()) not in seen:
-            seen.add(digest)
-            data, packed = inner, True
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or _CONTROL.search(text):
-            continue
-        if packed:
-            starts, ends = np.full(len(text), m.start()), np.full(len(text), m.end() - 1)
-        else:
-            after = np.arange(1, len(text) + 1) if text.isascii() else np.cumsum([len(c.encode()) for c in text])
-            before = np.concatenate([[0], after[:-1]])
-            starts, ends = m.start() + before * 4 // 3, m.start() + (after * 4 + 2) // 3 - 1
-        yield Layer(text, layer.starts[starts], layer.ends[ends])
+            for m in _TEXT.finditer(data):
+                text = m.group().decode()
+                after = m.start() + (np.arange(1, len(text) + 1) if text.isascii() else np.cumsum([len(c.encode()) for c in text]))
+                before = np.concatenate([[m.start()], after[:-1]])
+                yield Layer(text, layer.starts[at[before * 4 // 3]], layer.ends[at[(after * 4 + 2) // 3 - 1]])
+            for m in _PACKED.finditer(data):
+                if m.start() % 3 == 0:
+                    inner, seen = _decompress(memoryview(data)[m.start() :]), set()
+                    while inner is not None and (digest := hashlib.sha256(inner).digest()) not in seen:
+                        seen.add(digest)
+                        content, inner = inner, _decompress(inner)
+                    for part in _TEXT.finditer(content) if seen else ():
+                        text = part.group().decode()
+                        yield Layer(text, np.full(len(text), layer.starts[at[m.start() // 3 * 4]]), np.full(len(text), layer.ends[at[-1]]))
 
 
 def all_spans(text: str) -> list[Span]:

@@ -46,5 +46,20 @@ def test_nested_layers_map_to_the_text():
         assert all(6 <= a < b <= 6 + len(form) for a, b in spans), name
 
 
+def test_base64_over_lines_and_after_a_path():
+    secret = b"password=hunter2hunter2"
+    filler = base64.b85encode(hashlib.sha512(b"filler").digest() * 2).replace(b"=", b"~")
+    wrapped = base64.encodebytes(b"a b " * 12 + secret + b" c d" * 12).decode()
+    packed = base64.encodebytes(gzip.compress(filler + b" " + secret)).decode()
+    forms = {"plain": wrapped, "windows": wrapped.replace("\n", "\r\n"), "indented": wrapped.replace("\n", "\n  "), "gzip": packed}
+    for before in ("/callback/", "/a/callback/", "x-", "to_"):
+        forms |= {before: before + base64.b64encode(secret).decode(), before + "gzip": before + base64.b64encode(gzip.compress(secret)).decode()}
+    for name, form in forms.items():
+        spans = [(a, b) for a, b, kind in all_spans(f"é see {form} there") if kind == "assign"]
+        assert any(6 <= a and b <= 6 + len(form) and b - a >= 4 * len(secret) // 3 for a, b in spans), name
+    start = wrapped.index(base64.b64encode(secret).decode()[:8])
+    assert (start, "assign") in {(a, kind) for a, _, kind in all_spans(wrapped)}
+
+
 def test_data_that_unpack_to_themselves_end():
     assert all_spans("A" * 5000 + "%25" * 2000 + "%2525252541") == []
