@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sealwright.llm.bpe import default_ranks, token_digests
 from sealwright.llm.common import read_table
+from sealwright.llm.decontamination import contamination_report
 from sealwright.llm.embedding_dedup import near_vectors
 from sealwright.llm.exact_dedup import exact_duplicates
 from sealwright.llm.language_id import identify_languages
@@ -13,6 +14,7 @@ from sealwright.llm.mixing import mix_sources
 from sealwright.llm.near_dedup import near_duplicates
 from sealwright.llm.secrets import secret_report
 from sealwright.llm.sharding import balanced_shards
+from sealwright.llm.source_divergence import source_divergence
 from sealwright.llm.substring_dedup import repeat_report
 from sealwright.llm.url_filter import filter_urls
 
@@ -65,3 +67,13 @@ def deduplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Link all vectors with a cosine of 0.9 or more, and keep one of each linked group."""
     return near_vectors(read_table(spark, folder, "embeddings"), least=0.9)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the word use of all sources of a language, and list what each overuses."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark the documents that hold passages of benchmark items."""
+    return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
