@@ -27,6 +27,7 @@ SMOOTHING = 5
 TOP_TERMS = 50
 #: About this many terms, and at most twice as many sources, are compared in one task.
 TERMS_PER_PART, SOURCES_PER_BLOCK = 4096, 16
+SLICES = 64
 _HELD_TERMS = 1 << 19
 _TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -138,7 +139,10 @@ def source_divergence(docs: DataFrame) -> DataFrame:
 
     # Terms that are about as frequent get neighbouring bits, so that few counts occur in each word of 64 bits.
     per_part = languages.select("lang", F.expr(f"1 + terms div {TERMS_PER_PART}").alias("parts"))
-    dealt = terms.join(per_part, "lang").withColumn("part", F.pmod(F.xxhash64("term"), "parts"))
+    # Slices spread the terms of a common language over several tasks.
+    sliced = per_part.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
+    dealt = terms.withColumn("slice", F.pmod(F.xxhash64("term", F.lit(1)), F.lit(SLICES))).join(sliced, ["lang", "slice"])
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("term"), "parts")).drop("slice")
     bit = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("lang_n"), "term")) - 1
     places = dealt.select("lang", "term", "part", bit.alias("bit"))
     bitmaps = (
