@@ -1,4 +1,4 @@
-"""The library's only Python UDFs, both Arrow-batched.
+"""The library's only Python UDFs, all Arrow-batched.
 
 This module registers itself for pickling by value, so the UDF code travels with each task and
 executors need no installed copy of the package (``--py-files`` still works, but is not required).
@@ -8,6 +8,8 @@ executors need no installed copy of the package (``--py-files`` still works, but
   and ``uuid`` are seeded and replay on retry, so they are unfit for keys.
 - ``fold_identifier``: Unicode NFKC plus trimming of White_Space characters, which Spark has no
   built-in for.  Jobs call it once per distinct value, not per row.
+- ``external_issuer`` and ``external_unwrapper``: data keys from an outside key service, through one
+  client per task.
 """
 
 from __future__ import annotations
@@ -56,12 +58,32 @@ def _fold(values: pd.Series) -> pd.Series:
 fold_identifier = pandas_udf(_fold, StringType())
 
 
-def external_unwrapper(client_factory):
+def external_issuer(client_factory, key_id: str):
+    """An Arrow-batched UDF that gets new data keys from an outside key service: a struct ``dk, wrapped``.
+
+    It takes a "skip" flag for each row and sees no value.  The keys of a batch are asked for in one request to
+    ``issue(key_id, count)``; skipped rows get NULL and ask for none.  An error of the service fails the run.
+    """
+
+    def issue(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for skip in batches:
+            wanted = int((~skip).sum())
+            issued = client.issue(key_id, wanted) if wanted else []
+            if len(issued) != wanted:
+                raise RuntimeError(f"the key service issued {len(issued)} data keys instead of {wanted}")
+            following = iter(issued)
+            yield pd.DataFrame([(None, None) if s else next(following) for s in skip], columns=["dk", "wrapped"], dtype=object)
+
+    return pandas_udf(issue, "dk binary, wrapped binary").asNondeterministic()
+
+
+def external_unwrapper(client_factory, fail_on_error: bool = False):
     """An Arrow-batched UDF that opens wrapped data keys through an outside key service.
 
     ``client_factory()`` is called once per task and must return an object with ``unwrap(bytes) ->
-    bytes``; any error for one value gives NULL for that value, so the caller reports a key error for
-    that row instead of failing the run.
+    bytes``, or None for a value that does not open.  An error for one value gives NULL for that value, so
+    the caller reports a key error for that row; with ``fail_on_error`` it fails the run instead.
     """
 
     def unwrap(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -71,8 +93,11 @@ def external_unwrapper(client_factory):
             if wrapped is None:
                 return None
             try:
-                return bytes(client.unwrap(bytes(wrapped)))
+                key = client.unwrap(bytes(wrapped))
+                return None if key is None else bytes(key)
             except Exception:
+                if fail_on_error:
+                    raise
                 return None
 
         for wrapped_keys in batches:

@@ -81,6 +81,19 @@ def check_key(master_keys: DataFrame, reference: str) -> None:
         raise KeyUnavailableError(reference, row["reason"] if row else UNKNOWN_KEY)
 
 
+def service_key_id(master_keys: DataFrame, reference: str) -> str:
+    """The key_id of an Enabled key that an outside service may hold; raises KeyUnavailableError for any other."""
+    row = key_status(master_keys, reference).first()
+    if row["reason"] not in (None, NO_KEY_MATERIAL):
+        raise KeyUnavailableError(reference, row["reason"])
+    return row["key_id"]
+
+
+def secret_column(spark: SparkSession, secret: bytes) -> Column:
+    """A secret as a scalar-subquery column, so that it does not appear in plan text."""
+    return spark.createDataFrame([(bytearray(secret),)], "secret binary").scalar()
+
+
 def master_key_column(master_keys: DataFrame, reference: str) -> Column:
     """The usable master key's material as a scalar-subquery column; NULL when the key cannot encrypt."""
     ref = F.lit(reference)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from sealwright import keys
 from sealwright.functions import envelope as env
+from sealwright.functions.udfs import external_issuer, external_unwrapper
 
 _DATA_KEY = "__sealwright_data_key"
 
@@ -121,6 +122,28 @@ def encrypt_column(
     return out
 
 
+def encrypt_column_external(
+    df: DataFrame,
+    client_factory,
+    key_id: str,
+    column: str = "id",
+    output: str = "encrypted_id",
+    keep_plaintext: bool = True,
+) -> DataFrame:
+    """Envelope-encrypt ``column`` into ``output`` with data keys that an outside key service issues and wraps.
+
+    As ``encrypt_column``, but the master key never leaves the service: ``client_factory()`` is called once per
+    task, and its client's ``issue(key_id, count)`` once per Arrow batch.  Only NULL flags go to Python; the
+    cipher runs in the JVM.  NULL ids ask for no data key.  A service that refuses the key fails the run.
+    """
+    plain = identifier_text(df, column)
+    staged = df.withColumn(_DATA_KEY, external_issuer(client_factory, key_id)(plain.isNull()))
+    data_key, wrapped = F.col(_DATA_KEY)["dk"], F.col(_DATA_KEY)["wrapped"]
+    sealed = env.one_line_base64(env.envelope_bytes(wrapped, env.cbc_encrypt(env.utf8_bytes(plain), data_key)))
+    out = staged.withColumn(output, sealed.cast("string")).drop(_DATA_KEY)
+    return out if keep_plaintext else out.drop(column)
+
+
 def parse_envelope(column: Column) -> tuple[Column, Column, Column]:
     decoded = env.strict_base64_decode(column)
     w = env.wrapped_length(decoded)
@@ -224,15 +247,15 @@ def decrypt_column_external(
     column: str = "encrypted_id",
     output: str = "decrypted_id",
     status: str | None = "status",
+    fail_on_error: bool = False,
 ) -> DataFrame:
     """Open envelopes whose data keys were wrapped by an outside key service.
 
     Only the wrapped-key bytes go to Python, in Arrow batches, through one client per task
     (``client_factory()`` returning an object with ``unwrap(bytes) -> bytes``); the CBC decrypt runs in
-    the JVM.  Statuses are as for ``decrypt_column``; any W is accepted, since the service decides.
+    the JVM.  Statuses are as for ``decrypt_column``; any W is accepted, since the service decides.  An
+    error of the service counts as a key error of the row, or with ``fail_on_error`` fails the run.
     """
-    from sealwright.functions.udfs import external_unwrapper
-
     c = F.col(column)
     decoded, w, ok = parse_envelope(c)
     staged = (
@@ -241,7 +264,7 @@ def decrypt_column_external(
         .withColumn("__sw_ext_ok", ok)
     )
     b, wl = F.col("__sw_ext_bytes"), F.col("__sw_ext_w")
-    unwrap = external_unwrapper(client_factory)
+    unwrap = external_unwrapper(client_factory, fail_on_error)
     staged = staged.withColumn(
         "__sw_ext_dk", unwrap(F.when(F.col("__sw_ext_ok"), env.wrapped_key_part(b, wl)))
     )

@@ -17,6 +17,9 @@ INSERTS = "user_order_inserts"
 KEY_CATALOG = "master_keys"
 CONNECTIONS = "db_connections"
 JOB_REQUESTS = "job_requests"
+ARCHIVE = "user_order_archive"
+CONNECTED_ROWS = "connection_rows"
+KEY_SERVICE = "key_service"
 
 SOURCE_COLUMNS = ("id", "name", "birthdate")
 TARGET_COLUMNS = ("id", "name", "birthdate", "encrypted_id")

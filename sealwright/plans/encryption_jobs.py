@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealwright import keys
+from sealwright import keys, service
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption
-from sealwright.plans.common import KEY_CATALOG, SOURCE, TARGET, table, usable_key_ids
+from sealwright.plans.common import KEY_CATALOG, KEY_SERVICE, SOURCE, TARGET, table, usable_key_ids
 from sealwright.sources import scratch
 
 
@@ -30,6 +30,19 @@ def encrypt_source(spark: SparkSession, folder: str, reference: str | None = Non
     return encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref)
 
 
+def encrypt_source_through_service(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
+    """As ``encrypt_source``, with data keys that the key service issues and wraps under a master key it holds.
+
+    The folder's ``key_service`` table stands in for the outside service.  Without a reference the job uses the
+    smallest key_id that the service may use.
+    """
+    master_keys, held = table(spark, folder, KEY_CATALOG), table(spark, folder, KEY_SERVICE)
+    if reference is None:
+        reference = held.join(master_keys.filter(F.col("key_state") == keys.ENABLED), "key_id", "left_semi").agg(F.min("key_id")).first()[0]
+    key_id = keys.service_key_id(master_keys, reference)
+    return encryption.encrypt_column_external(table(spark, folder, SOURCE), service.trial_client(held, master_keys), key_id)
+
+
 def encrypt_source_run_key(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
     """As ``encrypt_source`` with one data key for the whole run (one wrap; IVs still random per row)."""
     master_keys, ref = _key(spark, folder, reference)

@@ -16,6 +16,7 @@ A rerun after a stop therefore needs no cleanup: the target is either fully old
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 
 from sealwright import keys
 from sealwright.functions import envelope as env
-from sealwright.operators import encryption, inspection
+from sealwright.operators import encryption, inspection, retention, reuse
 from sealwright.plans.common import KEY_CATALOG, SOURCE, table, usable_key_ids
 from sealwright.sources import scratch, tables
 
+log = logging.getLogger(__name__)
+
 ENCRYPTED_SUFFIX = "_encrypted"
 
 
@@ -107,6 +110,27 @@ def encrypt_table(
     return counts_frame(spark, seen_source.get["n"], seen_encrypted.get["n"], n_target)
 
 
+def refresh_reusing(source: DataFrame, master_keys: DataFrame, key_reference: str, target: str, flag: str = "reused") -> None:
+    """Refresh ``target`` with the rows of ``source``, keeping the envelopes that it holds for their ids already.
+
+    Only ids without a stored envelope cost a data key.  ``source`` must be a stored table (see
+    ``reuse.reuse_envelopes``).  If the target has a column ``flag``, it tells which rows kept an envelope.  The
+    target changes only after all rows are ready.
+    """
+    keys.check_key(master_keys, key_reference)
+    stored = source.sparkSession.table(target)
+    rows = reuse.reuse_envelopes(source, stored, master_keys, key_reference, flag=flag)
+    tables.refresh_table(rows if flag in stored.columns else rows.drop(flag), target)
+
+
+def purge_archive(archive: str, source: DataFrame, client_factory: Callable) -> DataFrame:
+    """Delete from the catalog table ``archive`` the rows of customers that ``source`` lacks, and log how many."""
+    counts = retention.purge_former(archive, source, client_factory)
+    row = counts.first()
+    log.info("archive rows deleted: %d, not opened: %d", row["n_deleted"], row["n_unopened"])
+    return counts
+
+
 def row_hashes(df: DataFrame) -> DataFrame:
     """Two hashes of each row, pinned to storage: what a table held, whatever happens to it later."""
     scratch.ensure_checkpoint_dir(df.sparkSession)

@@ -202,11 +202,9 @@ def refresh_table(
     folder under the target's storage; an oversize value for a declared CHAR/VARCHAR width, trailing
     spaces included, fails that write while the target is untouched.  A partitioned target is refused.  Then the target is repointed at the staged
     folder in one catalog update.  The previous folder is left in place for the operator's retention
-    policy.  Returns the new location.
+    policy, so the new rows may be computed from the table's own.  Returns the new location.
     """
     spark = df.sparkSession
-    if _same_storage(df, spark, name):
-        raise TableWriteError("refusing to refresh a table from itself")
     target_cols = [c for c, _ in column_definitions(spark, name)]
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         raise TableWriteError("refusing to refresh a partitioned table: its partitions keep their own locations")
