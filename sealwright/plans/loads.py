@@ -226,34 +226,6 @@ def encrypt_parquet(source: DataFrame, master_keys: DataFrame, key_reference: st
     return source.sparkSession.read.parquet(path)
 
 
-def encrypt_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    source_table: str,
-    properties: dict[str, str],
-    master_keys: DataFrame,
-    key_reference: str,
-) -> DataFrame:
-    """Local-mode load: read ``source_table`` over JDBC, encrypt id, overwrite ``<table>_encrypted``.
-
-    The encrypted rows are first written to a staging folder, so a key or cipher error fails before the
-    target is dropped; then the target is dropped and recreated from the result's schema.  The source
-    table is only read.  Returns (n_source, n_encrypted, n_target).
-    """
-    tables.check_identifier(source_table)
-    target_table = source_table + ENCRYPTED_SUFFIX
-    source = tables.read_jdbc(spark, url, source_table, properties)
-    rows, seen_source, seen_encrypted = encrypted_load(source, master_keys, key_reference)
-    staged = scratch.fresh_folder(spark, "staged-jdbc-load")
-    try:
-        rows.write.parquet(staged)
-    except Exception as exc:
-        raise LoadFailed(f"encryption of {source_table} failed: {type(exc).__name__}") from exc
-    spark.read.parquet(staged).write.mode("overwrite").jdbc(url, target_table, properties=properties)
-    n_target = tables.read_jdbc(spark, url, target_table, properties).count()
-    return counts_frame(spark, seen_source.get["n"], seen_encrypted.get["n"], n_target)
-
-
 def fresh_database(spark: SparkSession, label: str = "sealwright") -> str:
     """A new, empty database rooted at a new folder under the shared scratch root."""
     name = f"{label}_{scratch.fresh_folder(spark, 'db').rsplit('-', 1)[1]}"

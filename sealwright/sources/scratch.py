@@ -30,6 +30,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path under the scratch root, unique per call."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str, root: str | None = None) -> str:
+    """A new, unused path under ``root``, or else under the scratch root, unique per call."""
+    return f"{(root or scratch_root(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex}"

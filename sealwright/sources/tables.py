@@ -1,4 +1,4 @@
-"""Reading and publishing tables: Parquet folders, catalog tables and JDBC databases.
+"""Reading and publishing tables: Parquet folders and catalog tables.
 
 Sinks follow one rule: finish writing the new rows somewhere the readers cannot see, and only then make
 them visible.  A refresh stages into a new folder under the table's own storage and then repoints the
@@ -115,6 +115,21 @@ def preflight(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return out
 
 
+def describe_table(spark: SparkSession, name: str) -> DataFrame:
+    """One row: table_exists, n_rows, n_columns and the column names in table order, comma-joined."""
+    if not table_exists(spark, name):
+        return spark.createDataFrame(
+            [(False, None, None, None)], "table_exists boolean, n_rows bigint, n_columns int, column_names string"
+        )
+    t = spark.table(name)
+    return t.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(True).alias("table_exists"),
+        "n_rows",
+        F.lit(len(t.columns)).alias("n_columns"),
+        F.lit(",".join(t.columns)).alias("column_names"),
+    )
+
+
 def ensure_table(spark: SparkSession, source: DataFrame, name: str, extra_columns: Mapping[str, str]) -> bool:
     """Create the schema and the table shaped like ``source`` plus ``extra_columns`` if absent.
 
@@ -228,130 +243,3 @@ def refresh_table(
         # catalog entry, and the folder (which now backs the target) stays.
         spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
     return new_location
-
-
-# ---------------------------------------------------------------- JDBC
-
-
-def jdbc_properties(user: str, password: str, driver: str | None = None, fetchsize: int = 10000) -> dict[str, str]:
-    props = {"user": user, "password": password, "fetchsize": str(fetchsize)}
-    if driver:
-        props["driver"] = driver
-    return props
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str]) -> DataFrame:
-    """Whole table over JDBC with the schema the database declares.  A missing table or bad
-    credentials fail the read."""
-    return spark.read.jdbc(url, table, properties=dict(properties))
-
-
-def _sql_literal(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
-
-
-def range_predicates(column: str, bounds: Sequence[str], column_sql: str | None = None) -> list[str]:
-    """WHERE clauses splitting a text column into len(bounds) + 1 ranges that cover every value once.
-
-    The first range also takes NULL, so the union of the ranges equals the full table for any sorted
-    bounds, whatever collation the database uses.  ``column_sql`` replaces the quoted column name where
-    the database needs an expression to compare it (a CAST of a CLOB column, for instance).
-    """
-    col = column_sql if column_sql is not None else '"' + column.replace('"', '""') + '"'
-    b = sorted(set(bounds))
-    if not b:
-        return ["1=1"]
-    preds = [f"({col} < {_sql_literal(b[0])} OR {col} IS NULL)"]
-    for lo, hi in zip(b, b[1:]):
-        preds.append(f"({col} >= {_sql_literal(lo)} AND {col} < {_sql_literal(hi)})")
-    preds.append(f"({col} >= {_sql_literal(b[-1])})")
-    return preds
-
-
-def read_jdbc_ranges(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    column: str,
-    bounds: Sequence[str],
-    properties: Mapping[str, str],
-    column_sql: str | None = None,
-) -> DataFrame:
-    """Parallel JDBC read, one task per range of a text key column (see ``range_predicates``)."""
-    predicates = range_predicates(column, bounds, column_sql)
-    return spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties))
-
-
-# Connection settings of a plain JDBC source, with the defaults used when a setting is absent.
-JDBC_DEFAULTS = {"host": "localhost", "port": "5432", "database": "postgres", "user": "postgres", "password": ""}
-
-
-def jdbc_settings(settings: Mapping[str, str | None]) -> dict[str, str]:
-    """host, port, database, user and password from ``settings``, each falling back to its default."""
-    return {k: (settings.get(k) or v) for k, v in JDBC_DEFAULTS.items()}
-
-
-def postgres_url(settings: Mapping[str, str]) -> str:
-    return f"jdbc:postgresql://{settings['host']}:{settings['port']}/{settings['database']}"
-
-
-def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """One row: table_exists, n_rows, n_columns and the column names in table order, comma-joined."""
-    if not table_exists(spark, name):
-        return spark.createDataFrame(
-            [(False, None, None, None)], "table_exists boolean, n_rows bigint, n_columns int, column_names string"
-        )
-    t = spark.table(name)
-    return t.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(True).alias("table_exists"),
-        "n_rows",
-        F.lit(len(t.columns)).alias("n_columns"),
-        F.lit(",".join(t.columns)).alias("column_names"),
-    )
-
-
-CONNECTION_FIELDS = ("host", "port", "jdbc_url", "secret_ref")
-
-
-def connection_report(connections: DataFrame) -> DataFrame:
-    """Per named connection: usable when host, port, jdbc_url and secret_ref are set and non-empty."""
-    def absent(c: str):
-        col = F.col(c)
-        return col.isNull() | (col.cast("string") == "") if c != "port" else col.isNull()
-
-    missing = F.concat_ws(",", *[F.when(absent(c), F.lit(c)) for c in CONNECTION_FIELDS])
-    return connections.select(
-        "connection_name",
-        "engine",
-        "jdbc_url",
-        (~(absent("host") | absent("port") | absent("jdbc_url") | absent("secret_ref"))).alias("usable"),
-        missing.alias("missing"),
-        F.coalesce(F.size("options"), F.lit(0)).cast("int").alias("options_count"),
-    )
-
-
-def read_named_connection(
-    spark: SparkSession,
-    connections: DataFrame,
-    connection_name: str,
-    table: str,
-    secrets: Callable[[str], str],
-) -> DataFrame:
-    """Full scan of ``table`` through a connection looked up by exact name in the catalogue.
-
-    The password is fetched from ``secrets`` by the connection's secret reference, never from the
-    catalogue.  An unknown name or an incomplete connection fails before any rows are read.
-    """
-    rows = connections.filter(F.col("connection_name") == connection_name).collect()
-    if not rows:
-        raise LookupError("unknown connection")
-    conn = rows[0]
-    lacking = [f for f in CONNECTION_FIELDS if conn[f] is None or str(conn[f]) == ""]
-    if lacking:
-        raise LookupError(f"connection lacks: {','.join(lacking)}")
-    props = jdbc_properties(conn["user_name"], secrets(conn["secret_ref"]))
-    for opt in conn["options"] or []:
-        key, _, value = opt.partition("=")
-        if key:
-            props[key] = value
-    return read_jdbc(spark, conn["jdbc_url"], table, props)

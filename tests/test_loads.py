@@ -138,20 +138,6 @@ def test_stream_restart_loses_and_repeats_nothing(spark, small, master_keys, key
     assert counts[0] == out.count() and counts[1] == rows.count()
 
 
-def test_job_entry_checks_arguments_and_loads(spark, small, master_keys, key_ref):
-    from sealwright.plans import job
-
-    connection = spark.read.parquet(os.path.join(small, "db_connections.parquet")).first()["connection_name"]
-    schema = loads.fresh_database(spark)
-    args = {"job_name": "encrypt", "kms_key_id": key_ref, "connection_name": connection, "temp_dir": "/tmp",
-            "db_schema": schema, "db_table": "user_order"}
-    assert job.run(spark, small, dict(args, db_table="user_order; DROP TABLE x")) == 1
-    assert job.run(spark, small, dict(args, kms_key_id="no-such-key")) == 1
-    assert not tables.table_exists(spark, f"{schema}.user_order_encrypted")
-    assert job.run(spark, small, args) == 0
-    assert spark.table(f"{schema}.user_order_encrypted").count() == source(spark, small).count()
-
-
 def test_a_table_in_many_files_streams_like_one_file(spark, small):
     folder = scratch.fresh_folder(spark, "parts")
     rows = spark.read.parquet(os.path.join(small, "user_order_inserts.parquet"))
