@@ -10,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealwright.llm.words import WordHasher, runs, small_batches
+from sealwright.llm.words import WordHasher, mix, runs, small_batches
 
 #: Words of the shortest passage that is cut.
 PASSAGE_WORDS = 13
@@ -25,7 +25,7 @@ _NO_ID = -(1 << 63)
 #: Bytes of text whose hashes one task compares.
 BYTES_PER_PART = 1 << 25
 
-_DEALT = "part int, known boolean, keys binary, docs binary"
+_DEALT = "part int, known boolean, keys binary, docs binary, places binary"
 
 
 def _anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,23 +35,21 @@ def _anchors_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def _runs_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of key and document in order, and for each whether it is its key's first document."""
+def _judged(keys: np.ndarray, docs: np.ndarray, with_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, whether it is in its key's first document, and whether the key repeats one of an earlier document.
+
+    ``with_first`` also counts those whose key a later document has.
+    """
     order = np.lexsort((docs, *keys.T[::-1]))
     keys, docs = keys[order], docs[order]
-    new_key = np.ones(len(docs), bool)
-    new_key[1:] = (keys[1:] != keys[:-1]).any(1)
-    distinct = new_key.copy()
-    distinct[1:] |= docs[1:] != docs[:-1]
-    return keys[distinct], docs[distinct], new_key[distinct]
-
-
-def _repeats(first: np.ndarray, with_first: bool) -> np.ndarray:
-    """The pairs whose key has an earlier document; ``with_first`` also those whose key has a later one."""
-    later = ~first
+    starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(docs) else np.empty(0, int)
+    ends = np.append(starts, len(docs))[1:]
+    first, repeated = np.empty(len(docs), bool), np.empty(len(docs), bool)
+    first[order] = docs == np.repeat(docs[starts], ends - starts)
+    repeated[order] = ~first[order]
     if with_first:
-        later[:-1] |= later[1:]
-    return later
+        repeated[order] |= np.repeat(docs[starts] != docs[ends - 1], ends - starts)
+    return first, repeated
 
 
 def _packed(keys: np.ndarray) -> np.ndarray:
@@ -67,47 +65,82 @@ def _unpacked(data: bytes, width: int) -> np.ndarray:
     return keys.view(np.uint64)
 
 
-def _deal(keys: np.ndarray, docs: np.ndarray, parts: int, with_first: bool) -> Iterator[pa.RecordBatch]:
+def _squeezed(ordered: np.ndarray) -> bytes:
+    """Numbers that hardly differ from one to the next, as steps whose like bytes lie together, which compress well."""
+    return np.diff(ordered, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _restored(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64))
+
+
+def _dealt(part: np.ndarray, known: bool, keys: np.ndarray | None, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Entries packed into one row for each part; known repeats need no key."""
+    order = np.lexsort((places, docs, part))
+    own = np.empty((len(docs), 0), np.uint8) if keys is None else _packed(keys[order])
+    part, docs, places = part[order], docs[order], places[order]
+    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.empty(0, int)
+    ends = [*cuts[1:], len(part)]
+    packed = [(own[i:j].tobytes(), _squeezed(docs[i:j]), _squeezed(places[i:j])) for i, j in zip(cuts, ends, strict=False)]
+    rows = [pa.array([row[k] for row in packed], pa.binary()) for k in range(3)]
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts].astype(np.int32)), pa.array(np.full(len(cuts), known)), *rows], ["part", "known", "keys", "docs", "places"])
+
+
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and places in rows of ``_dealt``."""
+    docs, places = (np.concatenate([np.empty(0, np.int64), *map(_restored, rows[c].to_pylist())]) for c in ("docs", "places"))
+    return docs, places
+
+
+def _deal(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, parts: int, with_first: bool) -> Iterator[pa.RecordBatch]:
     """Deal a batch's keys to ``parts`` by their value, one row for each part.
 
     Repeats inside the batch are known at once and only passed on, evenly.  Of each key just the first document
-    is left to compare, so a key that very many documents share gives one entry per batch.
+    is left to compare, so a key that very many documents share gives few entries per batch.
     """
-    keys, docs, first = _runs_of(keys, docs)
-    known = _repeats(first, with_first)
-    for chosen, is_known in ((first, False), (known, True)):
-        own, ids = keys[chosen], docs[chosen]
-        part = (np.arange(len(ids)) if is_known else own[:, 0] >> np.uint64(8)).astype(np.uint64) % np.uint64(parts)
-        order = np.lexsort((ids, part))  # ids in runs take little room
-        own, ids, part = _packed(own[order]), ids[order], part[order]
-        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.empty(0, int)
-        ends = [*cuts[1:], len(part)]
-        rows = [[own[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)], [ids[i:j].tobytes() for i, j in zip(cuts, ends, strict=False)]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part[cuts].astype(np.int32)), pa.array(np.full(len(cuts), is_known)), *[pa.array(r, pa.binary()) for r in rows]], ["part", "known", "keys", "docs"]
-        )
-
-
-def repeated_keys(dealt: DataFrame, width: int, with_first: bool) -> DataFrame:
-    """``doc_id, keys``: the keys, ``width`` numbers each, that every document repeats."""
+    first, known = _judged(keys, docs, with_first)
+    part = (keys[first, 0] >> np.uint64(8)) % np.uint64(parts)
+    yield _dealt(part, False, keys[first], docs[first], places[first])
+    yield _dealt(np.arange(known.sum()) % parts, True, None, docs[known], places[known])
 
-    def compare(table: pa.Table) -> pa.Table:
-        def gathered(known: bool) -> tuple[np.ndarray, np.ndarray]:
-            rows = table.filter(pa.compute.equal(table["known"], known))
-            keys = _unpacked(b"".join(rows["keys"].to_pylist()), width)
-            return keys, np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64)
 
-        keys, docs, first = _runs_of(*gathered(False))
-        found, (known, owners) = _repeats(first, with_first), gathered(True)
-        keys, docs = np.concatenate([keys[found], known]), np.concatenate([docs[found], owners])
-        order = np.argsort(docs, kind="stable")
-        keys, docs = keys[order], docs[order]
-        cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, int)
-        offsets = np.concatenate([cuts, [len(docs)]]) * width
-        return pa.table({"doc_id": docs[cuts], "keys": pa.ListArray.from_arrays(offsets.astype(np.int32), keys.reshape(-1).view(np.int64))})
+def repeated_places(dealt: DataFrame, parts: int, width: int, with_first: bool) -> DataFrame:
+    """``doc_id, ranges``: where each document repeats another, as starts and ends of ranges of places, in turn.
 
-    found = dealt.groupBy("part").applyInArrow(compare, "doc_id long, keys array<long>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    What a part finds goes back packed, one row for each part of the documents, however many these are.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        unknown = table.filter(pa.compute.equal(table["known"], False))
+        docs, places = _entries(unknown)
+        _, found = _judged(_unpacked(b"".join(unknown["keys"].to_pylist()), width), docs, with_first)
+        owners, known = _entries(table.filter(table["known"]))
+        docs, places = np.concatenate([docs[found], owners]), np.concatenate([places[found], known])
+        return pa.Table.from_batches([_dealt(mix(docs.astype(np.uint64)) % np.uint64(parts), True, None, docs, places)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, places = _entries(table)
+        order = np.lexsort((places, docs))
+        docs, places = docs[order], places[order]
+        new_doc = np.concatenate([[True], docs[1:] != docs[:-1]])[: len(docs)]
+        apart = np.concatenate([[True], places[1:] > places[:-1] + 1])[: len(docs)] | new_doc
+        starts = np.flatnonzero(apart)
+        ranges = np.stack([places[starts], places[np.append(starts, len(docs))[1:] - 1] + 1], 1)
+        cuts = np.flatnonzero(new_doc[starts])
+        return pa.table({"doc_id": docs[starts][cuts], "ranges": pa.ListArray.from_arrays(np.append(cuts, len(starts)).astype(np.int32) * 2, ranges.reshape(-1))})
+
+    found = dealt.groupBy("part").applyInArrow(compare, _DEALT)
+    return found.groupBy("part").applyInArrow(gather, "doc_id long, ranges array<long>")
+
+
+def _covered(ranges: pa.Scalar, base: int, n: int, more: int = 0) -> np.ndarray:
+    """Which of a text's ``n`` places lie in ``ranges``, each longer by ``more``; ranges of other texts don't count."""
+    starts, ends = (ranges.values.to_numpy().reshape(-1, 2) - base).T
+    own = (starts >= 0) & (starts < n)
+    marks = np.zeros(n + 1, int)
+    np.add.at(marks, starts[own], 1)
+    np.add.at(marks, np.minimum(ends[own] + more, n), -1)
+    return np.cumsum(marks[:-1]) > 0
 
 
 def anchors(texts: DataFrame, parts: int) -> DataFrame:
@@ -117,12 +150,13 @@ def anchors(texts: DataFrame, parts: int) -> DataFrame:
         hasher = WordHasher()
         for batch in small_batches(batches, 1, 1 << 22):
             data, starts, stops, first = hasher.spans(batch.column(1))
-            words, ids, found, owners = hasher.hashes(data, starts, stops), batch.column(0).to_numpy(), [np.empty(0, np.uint64)], [np.empty(0, int)]
-            for doc_id, a, b in zip(ids, first[:-1], first[1:], strict=True):
+            words, found, owners, places = hasher.hashes(data, starts, stops), [np.empty(0, np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
+            for doc_id, base, a, b in zip(batch.column(0).to_numpy(), batch.column(2).to_numpy(), first[:-1], first[1:], strict=True):
                 if b - a >= PASSAGE_WORDS:
                     found.append(_anchors_of(words[a:b])[1])
                     owners.append(np.full(len(found[-1]), doc_id))
-            yield from _deal(np.concatenate(found)[:, None], np.concatenate(owners), parts, with_first=True)
+                    places.append(base + np.arange(len(found[-1])))
+            yield from _deal(np.concatenate(found)[:, None], *map(np.concatenate, (owners, places)), parts, with_first=True)
 
     return texts.mapInArrow(hashed, _DEALT)
 
@@ -133,44 +167,38 @@ def _passages(words: np.ndarray) -> np.ndarray:
 
 
 def candidate_passages(texts: DataFrame, parts: int) -> DataFrame:
-    """A 128-bit hash of each passage that holds one of the document's anchors in ``keys``, dealt by that hash."""
+    """A 128-bit hash of each passage that holds one of the document's anchors in ``ranges``, dealt by that hash."""
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in small_batches(batches, 1, 1 << 22):
             data, starts, stops, first = hasher.spans(batch.column(1))
-            words, found, owners = hasher.hashes(data, starts, stops), [np.empty((0, 2), np.uint64)], [np.empty(0, int)]
-            for doc_id, wanted, a, b in zip(batch.column(0).to_numpy(), batch.column(2), first[:-1], first[1:], strict=True):
-                places, hashes = _anchors_of(words[a:b])
-                hits = places[np.isin(hashes.view(np.int64), wanted.values.to_numpy())]
+            words, found, owners, places = hasher.hashes(data, starts, stops), [np.empty((0, 2), np.uint64)], [np.empty(0, int)], [np.empty(0, int)]
+            for doc_id, base, wanted, a, b in zip(batch.column(0).to_numpy(), batch.column(2).to_numpy(), batch.column(3), first[:-1], first[1:], strict=True):
+                hits, _ = _anchors_of(words[a:b])
+                hits = hits[_covered(wanted, base, len(hits))]
                 begins = np.zeros(b - a + 1, int)
                 np.add.at(begins, np.maximum(hits - PERIOD + 1, 0), 1)
                 np.add.at(begins, hits + 1, -1)
                 own = _passages(words[a:b])
-                found.append(own[np.cumsum(begins)[: len(own)] > 0])
-                owners.append(np.full(len(found[-1]), doc_id))
-            yield from _deal(np.concatenate(found), np.concatenate(owners), parts, with_first=False)
+                near = np.flatnonzero(np.cumsum(begins)[: len(own)] > 0)
+                found.append(own[near])
+                owners.append(np.full(len(near), doc_id))
+                places.append(base + near)
+            yield from _deal(*map(np.concatenate, (found, owners, places)), parts, with_first=False)
 
     return texts.mapInArrow(extended, _DEALT)
 
 
 def cut_passages(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text``: each text without the words of the passages in ``keys``."""
+    """``doc_id, n_words, n_removed, kept_text``: each text without the words of the passages that start in ``ranges``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in small_batches(batches, 1, 1 << 21):
             counts, removed, kept = [], [], []
-            for text, repeated in zip(batch.column(1), batch.column(2), strict=True):
+            for text, base, repeated in zip(batch.column(1), batch.column(2).to_numpy(), batch.column(3), strict=True):
                 words = text.as_py().encode().split()
-                gone = np.zeros(len(words), bool)
-                if repeated.is_valid:
-                    data, starts, stops, _ = hasher.spans(pa.array([text.as_py()]))
-                    own = _passages(hasher.hashes(data, starts, stops)).view(np.int64)
-                    high, low = repeated.values.to_numpy().reshape(-1, 2).T
-                    hits = np.flatnonzero(np.isin(own[:, 0], high) & np.isin(own[:, 1], low))
-                    for k in range(PASSAGE_WORDS):
-                        gone[hits + k] = True
+                gone = _covered(repeated, base, len(words), PASSAGE_WORDS - 1) if repeated.is_valid else np.zeros(len(words), bool)
                 counts.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words).decode())
@@ -193,10 +221,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_PART + 1
-    wanted = repeated_keys(anchors(texts, parts), 1, with_first=True)
-    candidates = texts.join(wanted, "doc_id").select("doc_id", "text", "keys")
-    repeated = repeated_keys(candidate_passages(candidates, parts), 2, with_first=False)
-    cut = cut_passages(texts.join(repeated, "doc_id", "left").select("doc_id", "text", "keys"))
+    # Places count from a number that the text gives, so that rows with equal ids are told apart.
+    texts = texts.withColumn("base", F.crc32("text") % 2**31 * 2**32)
+    shared = repeated_places(anchors(texts, parts), parts, 1, with_first=True)
+    candidates = texts.join(shared, "doc_id").select("doc_id", "text", "base", "ranges")
+    repeated = repeated_places(candidate_passages(candidates, parts), parts, 2, with_first=False)
+    cut = cut_passages(texts.join(repeated, "doc_id", "left").select("doc_id", "text", "base", "ranges"))
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
 
 

@@ -36,3 +36,11 @@ def test_passages_at_every_shift(spark):
 def test_repeated_rows_and_missing_ids(odd_rows):
     assert remove_repeats(odd_rows).count() == odd_rows.count()
     assert remove_repeats(odd_rows.limit(0)).count() == 0
+
+
+def test_rows_with_equal_ids_keep_their_own_places(spark):
+    """Made-up texts: two share an id, and each repeats another passage of the first document."""
+    passages = [" ".join(f"p{k}w{i}" for i in range(15)) for k in range(2)]
+    rows = [(1, " ".join(passages)), (2, f"start {passages[0]} end"), (2, f"some other words {passages[1]}"), (2, "own " * 3 + passages[1])]
+    found = {r["kept_text"] for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {rows[0][1], "start end", "some other words", "own own own"}
