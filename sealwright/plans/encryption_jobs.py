@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sealwright import keys, service
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption
+from sealwright.plans import loads
 from sealwright.plans.common import KEY_CATALOG, KEY_SERVICE, SOURCE, TARGET, table, usable_key_ids
-from sealwright.sources import scratch
+from sealwright.sources import scratch, tables
 
 
 def _key(spark: SparkSession, folder: str, reference: str | None) -> tuple[DataFrame, str]:
@@ -67,17 +68,19 @@ def round_trip(spark: SparkSession, folder: str, reference: str | None = None) -
 
 
 def randomization_report(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
-    """Distinct ids against envelopes, distinct envelopes and distinct IVs of one encryption run."""
-    master_keys, ref = _key(spark, folder, reference)
-    keys.check_key(master_keys, ref)
-    sealed = encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref)
+    """Distinct ids against envelopes, distinct envelopes and distinct IVs of one encryption run.
+
+    The run is stored, so that all counts see the same envelopes.  Only the 16-byte IVs are grouped; envelopes can be
+    equal only where an IV occurs twice, and no others are compared.
+    """
+    stored = loads.encrypt_parquet(table(spark, folder, SOURCE), *_key(spark, folder, reference), scratch.fresh_folder(spark, "randomness"))
     decoded = env.strict_base64_decode(F.col("encrypted_id"))
-    iv = env.iv_part(decoded, env.wrapped_length(decoded))
-    return sealed.select("id", "encrypted_id", iv.alias("iv")).agg(
-        F.count_distinct("id").alias("n_ids"),
-        F.count("encrypted_id").alias("n_envelopes"),
-        F.count_distinct("encrypted_id").alias("n_distinct_envelopes"),
-        F.count_distinct("iv").alias("n_distinct_ivs"),
+    sealed = stored.filter("encrypted_id is not null").withColumn("iv", env.iv_part(decoded, env.wrapped_length(decoded)))
+    ivs = sealed.groupBy("iv").agg(F.count(F.lit(1)).alias("n"))
+    alike = sealed.join(ivs.filter("n > 1"), "iv", "left_semi").agg(F.count_distinct("encrypted_id"))
+    ids = stored.agg(F.count_distinct("id"))
+    return ivs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("single"), F.count(F.lit(1)).alias("ivs")).select(
+        ids.scalar().alias("n_ids"), F.col("n").alias("n_envelopes"), (F.col("single") + alike.scalar()).alias("n_distinct_envelopes"), F.col("ivs").alias("n_distinct_ivs")
     )
 
 
@@ -157,51 +160,39 @@ def decrypt_target(spark: SparkSession, folder: str, reference: str | None = Non
     )
 
 
-def reencrypt_stored(
-    stored: DataFrame, master_keys: DataFrame, old_reference: str, new_reference: str, folder_out: str
-) -> DataFrame:
-    """Re-encrypt a stored table under a new key into a new folder and return what was written.
-
-    The new folder is written by one Spark job, so a value that does not open under the old key fails
-    the job and nothing is published.
-    """
-    encryption.reencrypt_column(stored, master_keys, old_reference, new_reference).write.parquet(folder_out)
-    return stored.sparkSession.read.parquet(folder_out)
-
-
-def rewrap_stored(
-    stored: DataFrame, master_keys: DataFrame, old_reference: str, new_reference: str, folder_out: str
-) -> DataFrame:
-    """Rewrap the data keys of a stored table under a new key into a new folder; return what was written."""
-    encryption.rewrap_column(stored, master_keys, old_reference, new_reference).write.parquet(folder_out)
-    return stored.sparkSession.read.parquet(folder_out)
+def _stored_under(spark: SparkSession, folder: str, master_keys: DataFrame, reference: str) -> str:
+    """A new catalog table that holds the source encrypted under one master key."""
+    target = f"{loads.fresh_database(spark)}.{TARGET}"
+    loads.encrypt_table(table(spark, folder, SOURCE), master_keys, reference, target)
+    return target
 
 
 def rotate_reencrypt(spark: SparkSession, folder: str) -> DataFrame:
-    """Encrypt the source under key A into storage, then re-encrypt the stored envelopes under key B."""
+    """Encrypt the source under key A, then re-encrypt the stored envelopes under key B in place.
+
+    The table changes only after every envelope opened under A; otherwise it stays as it was.
+    """
     master_keys = table(spark, folder, KEY_CATALOG)
     old, new = usable_key_ids(master_keys, 2)
-    first = scratch.fresh_folder(spark, "under-old-key")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
-    return reencrypt_stored(spark.read.parquet(first), master_keys, old, new, scratch.fresh_folder(spark, "rotated"))
+    target = _stored_under(spark, folder, master_keys, old)
+    tables.refresh_table(encryption.reencrypt_column(spark.table(target), master_keys, old, new), target)
+    return spark.table(target)
 
 
 def rotate_rewrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Encrypt the source under key A into storage, then rewrap every stored data key under key B."""
+    """Encrypt the source under key A, then rewrap every stored data key under key B in place, all or none."""
     master_keys = table(spark, folder, KEY_CATALOG)
     old, new = usable_key_ids(master_keys, 2)
-    first = scratch.fresh_folder(spark, "under-old-key")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, old).write.parquet(first)
-    return rewrap_stored(spark.read.parquet(first), master_keys, old, new, scratch.fresh_folder(spark, "rewrapped"))
+    target = _stored_under(spark, folder, master_keys, old)
+    tables.refresh_table(encryption.rewrap_column(spark.table(target), master_keys, old, new), target)
+    return spark.table(target)
 
 
-def repair_target(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:
-    """Fresh envelopes for fallback, malformed and missing values of the stored target; good rows kept.
+def repair_table(target: str, master_keys: DataFrame, reference: str, flag: str = "repaired") -> None:
+    """Give the catalog table ``target`` fresh envelopes for fallback, malformed and missing values, all or none.
 
-    The repaired table is written to a new folder in one job (all or nothing) and read back.
+    Good rows keep their bytes.  If the target has a column ``flag``, it tells which rows changed.
     """
-    master_keys, ref = _key(spark, folder, reference)
-    target = table(spark, folder, TARGET)
-    path = scratch.fresh_folder(spark, "repaired")
-    encryption.repair_envelopes(target, master_keys, ref).write.parquet(path)
-    return spark.read.parquet(path)
+    stored = master_keys.sparkSession.table(target)
+    repaired = encryption.repair_envelopes(stored, master_keys, reference, flag=flag)
+    tables.refresh_table(repaired if flag in stored.columns else repaired.drop(flag), target)

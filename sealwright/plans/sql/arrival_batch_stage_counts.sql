@@ -1,6 +1,5 @@
-WITH firsts AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY insert_id ORDER BY received_at) AS k FROM user_order_inserts)
-  WHERE k = 1),
+-- An insert counts for the smallest arrival batch that it occurs in.
+WITH firsts AS (SELECT insert_id, min(batch_id) AS batch_id, any_value(id) AS id FROM user_order_inserts GROUP BY 1),
 new AS (SELECT batch_id, count(*) AS n_new, count(*) FILTER (WHERE id IS NULL) AS n_null_ids,
                count(*) FILTER (WHERE octet_length(encode(id)) > 2991) AS n_quarantined FROM firsts GROUP BY 1)
 SELECT r.batch_id, r.n_received, coalesce(new.n_new, 0) AS n_new, coalesce(new.n_null_ids, 0) AS n_null_ids,

@@ -7,8 +7,8 @@ micro-batch.  Every output folder is partitioned by the micro-batch id and each
 its own partition, so a micro-batch replayed after a crash replaces what its first attempt wrote.
 
 Duplicate deliveries of an insert_id are dropped against what earlier micro-batches wrote for the same
-insertion dates (an anti-join on ``insert_id`` that reads only those partitions), and inside a micro-batch by keeping the
-copy with the earliest received_at.  Unlike a watermark-bounded dedupe state, this stays exact for
+insertion dates (a join on ``insert_id`` that reads only those partitions), and inside a micro-batch by keeping
+the copy with the earliest received_at.  Unlike a watermark-bounded dedupe state, this stays exact for
 redeliveries that arrive days late.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ DEDUPED_SCHEMA = (
 )
 ENCRYPTED_SCHEMA = "insert_id bigint, id string, name string, birthdate date, encrypted_id string, micro_batch bigint, inserted_on date"
 QUARANTINE_SCHEMA = "insert_id bigint, batch_id bigint, id string, name string, birthdate date, micro_batch bigint, inserted_on date"
+CLAIMS_SCHEMA = "insert_id bigint, batch_id bigint, micro_batch bigint, inserted_on date"
 COUNTS_SCHEMA = (
     "batch_id bigint, n_received bigint, n_new bigint, n_null_ids bigint, n_quarantined bigint, "
     "n_appended bigint, micro_batch bigint"
@@ -93,41 +94,58 @@ def start_dedupe(stream: DataFrame, output: str, checkpoint: str, available_now:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def new_claims(batch: DataFrame, claims: DataFrame) -> DataFrame:
+    """The first deliveries in ``batch`` whose insert is new, or now seen in a smaller arrival batch than before.
+
+    ``batch_id`` is the insert's smallest one in ``batch``, and ``claimed`` the one it counted for so far, or NULL.
+    """
+    smallest = F.min("batch_id").over(Window.partitionBy("insert_id"))
+    known = claims.groupBy("insert_id").agg(F.min("batch_id").alias("claimed"))
+    judged = first_deliveries(batch.withColumn("batch_id", smallest)).join(known, "insert_id", "left")
+    return judged.filter(F.col("claimed").isNull() | (F.col("batch_id") < F.col("claimed")))
+
+
+def count_changes(batch: DataFrame, claims: DataFrame) -> DataFrame:
+    """What a micro-batch changes in the counts of arrival batches.
+
+    An insert counts for the smallest arrival batch it occurs in.  If that turns up late, the insert moves there, so
+    the counts of the batch it was in before go down.
+    """
+    received = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_received"))
+    moves = F.array(F.struct("batch_id", F.lit(1).alias("step")), F.struct(F.col("claimed").alias("batch_id"), F.lit(-1).alias("step")))
+    moved = claims.select("id", F.explode(moves).alias("m")).filter("m.batch_id is not null").select("id", "m.*")
+    new = moved.groupBy("batch_id").agg(
+        F.sum("step").alias("n_new"),
+        F.sum(F.when(F.col("id").isNull(), F.col("step")).otherwise(0)).alias("n_null_ids"),
+        F.sum(F.when(fits_target(), 0).otherwise(F.col("step"))).alias("n_quarantined"),
+    )
+    both = received.unionByName(new, allowMissingColumns=True).groupBy("batch_id")
+    summed = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_received", "n_new", "n_null_ids", "n_quarantined")])
+    return summed.withColumn("n_appended", F.col("n_new") - F.col("n_quarantined"))
+
+
 def encrypt_writer(
-    master_keys: DataFrame, key_reference: str, target: str, quarantine: str, counts: str
+    master_keys: DataFrame, key_reference: str, paths: dict[str, str]
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, batch = batch.sparkSession, with_date(batch)
-        held = written_before(spark, target, ENCRYPTED_SCHEMA, batch_id, batch).unionByName(
-            written_before(spark, quarantine, QUARANTINE_SCHEMA, batch_id, batch)
-        )
-        # Checkpointed because three outputs read it: the anti-join runs once, before any output of
-        # this micro-batch changes, and a lost executor cannot change what the later writes see.
+        earlier = spark.read.schema(CLAIMS_SCHEMA).parquet(paths["claims"]).filter(F.col(MICRO_BATCH) < batch_id)
+        # Checkpointed because four outputs read it: the join runs once, before any output of this
+        # micro-batch changes, and a lost executor cannot change what the later writes see.
         ensure_checkpoint_dir(spark)
-        fresh = new_first_deliveries(batch, held).checkpoint(eager=True)
+        claims = new_claims(batch, on_dates_of(earlier, batch)).checkpoint(eager=True)
+        fresh = claims.filter("claimed is null")
         write_batch_partition(
             fresh.filter(~fits_target()).select("insert_id", "batch_id", "id", "name", "birthdate", INSERTED_ON),
-            quarantine,
+            paths["quarantine"],
             batch_id,
         )
         sealed = encryption.encrypt_column(fresh.filter(fits_target()), master_keys, key_reference)
         write_batch_partition(
-            sealed.select("insert_id", "id", "name", "birthdate", "encrypted_id", INSERTED_ON), target, batch_id
-        )
-        received = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_received"))
-        new = fresh.groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("n_new"),
-            F.count_if(F.col("id").isNull()).alias("n_null_ids"),
-            F.count_if(~fits_target()).alias("n_quarantined"),
-        )
-        per_batch = received.join(new, "batch_id", "left").select(
-            "batch_id",
-            "n_received",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_new", "n_null_ids", "n_quarantined")],
-        )
-        write_batch_partition(
-            per_batch.withColumn("n_appended", F.col("n_new") - F.col("n_quarantined")), counts, batch_id
+            sealed.select("insert_id", "id", "name", "birthdate", "encrypted_id", INSERTED_ON), paths["target"], batch_id
         )
+        write_batch_partition(count_changes(batch, claims), paths["counts"], batch_id)
+        write_batch_partition(claims.select("insert_id", "batch_id", INSERTED_ON), paths["claims"], batch_id)
 
     return write
 
@@ -145,11 +163,12 @@ def start_encrypt(
     """
     keys.check_key(master_keys, key_reference)
     spark = stream.sparkSession
-    paths = {p: f"{state}/{p}" for p in ("target", "quarantine", "counts")}
-    for p, schema in (("target", ENCRYPTED_SCHEMA), ("quarantine", QUARANTINE_SCHEMA), ("counts", COUNTS_SCHEMA)):
-        _prepare(spark, paths[p], schema)
+    schemas = {"target": ENCRYPTED_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "counts": COUNTS_SCHEMA, "claims": CLAIMS_SCHEMA}
+    paths = {name: f"{state}/{name}" for name in schemas}
+    for name, schema in schemas.items():
+        _prepare(spark, paths[name], schema)
     writer = stream.writeStream.foreachBatch(
-        encrypt_writer(master_keys, key_reference, paths["target"], paths["quarantine"], paths["counts"])
+        encrypt_writer(master_keys, key_reference, paths)
     ).option("checkpointLocation", f"{state}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -14,6 +14,10 @@ from sealwright.sources import scratch
 from sealwright.streaming import inserts as streams
 
 
+#: Files that one micro-batch takes, so that a first start works through a backlog piece by piece.
+FILES_PER_BATCH = 200
+
+
 def _run_twice(start) -> None:
     for _ in range(2):
         start().awaitTermination()
@@ -22,7 +26,7 @@ def _run_twice(start) -> None:
 def stream_dedupe_inserts(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch.fresh_folder(spark, "stream-dedupe")
     out = f"{state}/deduped"
-    _run_twice(lambda: streams.start_dedupe(streams.read_table_stream(spark, folder, INSERTS), out, f"{state}/checkpoint"))
+    _run_twice(lambda: streams.start_dedupe(streams.read_table_stream(spark, folder, INSERTS, FILES_PER_BATCH), out, f"{state}/checkpoint"))
     return spark.read.parquet(out).select(*INSERT_COLUMNS)
 
 
@@ -30,7 +34,7 @@ def _encrypt_inserts(spark: SparkSession, folder: str) -> str:
     master_keys = table(spark, folder, KEY_CATALOG)
     ref = usable_key_ids(master_keys)[0]
     state = scratch.fresh_folder(spark, "stream-encrypt")
-    _run_twice(lambda: streams.start_encrypt(streams.read_table_stream(spark, folder, INSERTS), master_keys, ref, state))
+    _run_twice(lambda: streams.start_encrypt(streams.read_table_stream(spark, folder, INSERTS, FILES_PER_BATCH), master_keys, ref, state))
     return state
 
 
@@ -49,7 +53,7 @@ def stream_encrypt_events(spark: SparkSession, folder: str) -> DataFrame:
     ref = usable_key_ids(master_keys)[0]
     state = scratch.fresh_folder(spark, "stream-events")
     _run_twice(
-        lambda: streams.start_encrypt_events(streams.read_table_stream(spark, folder, "events"), master_keys, ref, state)
+        lambda: streams.start_encrypt_events(streams.read_table_stream(spark, folder, "events", FILES_PER_BATCH), master_keys, ref, state)
     )
     return spark.read.parquet(f"{state}/events").select(
         "event_id", "ts", "user_id", "event_type", "value", "props", "encrypted_user_id"

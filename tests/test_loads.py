@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption
-from sealwright.plans import inserts, loads
+from sealwright.plans import encryption_jobs, inserts, loads
+from sealwright.plans.common import usable_key_ids
 from sealwright.sources import scratch, tables
 from sealwright.streaming import inserts as streams
 from sealwright.streaming import jobs as stream_jobs
@@ -187,3 +189,61 @@ def test_trailing_line_breaks_are_rejected(spark):
         tables.check_identifier("abc\n")
     values = spark.createDataFrame([("AAA=",), ("AAA\n",), ("AA=\n",)], "v string")
     assert [r[0] for r in values.select(env.is_strict_base64(F.col("v"))).collect()] == [True, False, False]
+
+
+def test_a_restart_reads_no_finished_batch(spark, small, master_keys, key_ref):
+    rows = spark.read.parquet(os.path.join(small, "user_order_inserts.parquet"))
+    state = scratch.fresh_folder(spark, "ledger")
+    middle = rows.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    loaded = rows.filter((F.col("batch_id") < middle) | ((F.col("batch_id") == middle) & (F.col("insert_id") % 2 == 0)))
+    inserts.encrypt_new_batches(loaded, master_keys, key_ref, state)
+    pending = inserts.unfinished(rows, spark.read.parquet(f"{state}/ledger"))
+    wanted = {r[0] for r in rows.filter(F.col("batch_id") >= middle).select("batch_id").distinct().collect()}
+    assert {r["batch_id"] for r in pending.collect()} == wanted
+    assert inserts.in_batches(rows, pending).count() == rows.filter(F.col("batch_id").isin(*wanted)).count()
+    inserts.encrypt_new_batches(rows, master_keys, key_ref, state)
+    assert inserts.unfinished(rows, spark.read.parquet(f"{state}/ledger")).isEmpty()
+
+
+def test_inserts_count_for_their_smallest_batch_in_any_order_of_arrival(spark, master_keys, key_ref):
+    """Made-up deliveries: insert 1 turns up in ever smaller batches, insert 2 again in a larger one, 3 and 4 once."""
+    landing, state = scratch.fresh_folder(spark, "landing"), scratch.fresh_folder(spark, "stream")
+    schema = "insert_id long, batch_id long, id string, name string, birthdate date, inserted_at timestamp, received_at timestamp"
+    arrivals = [[(1, 9, None), (2, 9, "b")], [(1, 7, None), (1, 8, None), (2, 10, "b"), (3, 7, "7" * 2992)], [(1, 5, None), (4, 9, "d")]]
+    for i, rows in enumerate(arrivals):
+        at = f"2026-03-0{i + 1} 00:00:00"
+        arrived = spark.createDataFrame(rows, "insert_id long, batch_id long, id string").selectExpr(
+            "*", "'n' as name", "date'2000-01-01' as birthdate", "timestamp'2026-03-01' as inserted_at", f"timestamp'{at}' as received_at"
+        )
+        arrived.coalesce(1).write.parquet(f"{landing}/{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        streams.start_encrypt(stream, master_keys, key_ref, state).awaitTermination()
+    found = {tuple(r) for r in streams.batch_counts(spark, f"{state}/counts").collect()}
+    assert found == {(5, 1, 1, 1, 0, 1), (7, 2, 1, 0, 1, 0), (8, 1, 0, 0, 0, 0), (9, 3, 2, 0, 0, 2), (10, 1, 0, 0, 0, 0)}
+    assert sorted(r["insert_id"] for r in spark.read.parquet(f"{state}/target").collect()) == [1, 2, 4]
+
+
+def test_repairs_and_rotations_replace_the_target_or_leave_it(spark, small, master_keys, key_ref):
+    target = fresh_target(spark, stale(spark, small))
+    before = spark.table(target).collect()
+    new = usable_key_ids(master_keys, 2)[1]
+    for change in (encryption.reencrypt_column, encryption.rewrap_column):  # the stored envelopes don't open here
+        with pytest.raises(Exception, match="does not open"):
+            tables.refresh_table(change(spark.table(target), master_keys, key_ref, new), target)
+        assert rows_equal(spark.table(target).collect(), before)[0]
+    encryption_jobs.repair_table(target, master_keys, key_ref)
+    assert {r["class"]: r["n_rows"] for r in encryption.classify_envelopes(spark.table(target)).collect()} == {
+        "envelope": spark.table(target).filter("encrypted_id is not null").count(), "fallback": 0, "malformed": 0,
+        "null": spark.table(target).filter("encrypted_id is null").count(),
+    }
+    good = [(r["id"], r["encrypted_id"]) for r in encryption.describe_envelopes(stale(spark, small)).filter("well_formed").collect()]
+    assert not Counter(good) - Counter((r["id"], r["encrypted_id"]) for r in spark.table(target).collect())
+
+
+@pytest.mark.parametrize("job", [encryption_jobs.rotate_reencrypt, encryption_jobs.rotate_rewrap])
+def test_rotated_envelopes_open_under_the_new_key_alone(spark, small, master_keys, job):
+    old, new = usable_key_ids(master_keys, 2)
+    rotated = job(spark, small)
+    opened = encryption.decrypt_column(rotated, master_keys, new)
+    assert rows_equal(opened.select("decrypted_id", "name", "birthdate").collect(), source(spark, small).collect())[0]
+    assert {r[0] for r in encryption.decrypt_column(rotated, master_keys, old).select("status").distinct().collect()} == {"null", "key_error"}
