@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import binascii
 import bz2
+import gzip
 import hashlib
+import io
 import lzma
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +24,21 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
 
-_PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
-_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
+_CODE = re.compile(r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+_LAST_CODE = re.compile(rb"(?:%|\\x|\\u(?=[0-9A-Fa-f]{4}\Z))([0-9A-Fa-f]{2,4})\Z|&#([0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});\Z")
+#: Letters that stand for a control character or themselves after a backslash.
+_LETTERS = dict(zip(b"abfnrtv0\\'\"", b"\a\b\f\n\r\t\v\0\\'\"", strict=True))
+_HEX_DIGITS = frozenset(b"0123456789abcdefABCDEF")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _BREAK = re.compile(r"\s+")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
-#: Text in UTF-8 without control characters, as long as the shortest secret at least.
-_TEXT = re.compile(
-    rb"(?:[\t-\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
-    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){14,}+"
-)
+#: Text as long as the shortest secret at least.  Secrets and codes are ASCII, so other characters only end it.
+_TEXT = re.compile(rb"[\t-\r\x20-\x7e]{14,}+")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
-#: Compressed data of more than this many bytes, unpacked, stays packed: it cannot be held in a task.
-LARGEST_LAYER = 1 << 27
+_DAMAGED = (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError)
+#: Unpacked data are scanned in pieces of this many bytes, each of which begins with the end of the one before.
+PIECE_BYTES, OVERLAP = 1 << 25, 1 << 16
 
 Span = tuple[int, int, str]
 
@@ -56,69 +60,121 @@ class Layer:
         self.text, self.starts, self.ends = text, starts, ends
 
 
-def _unescape(run: str) -> list[tuple[str, int, int]]:
-    """Characters of a run of escapes, each with its place in the run."""
-    if run.startswith("&"):
-        code = int(run[3:-1], 16) if run[2] in "xX" else int(run[2:-1])
-        return [(chr(code), 0, len(run))] if code < 0x110000 and not 0xD800 <= code < 0xE000 else []
-    if run.startswith("\\x"):
-        return [(chr(int(run[2:], 16)), 0, 4)]
-    units, out, i = [int(run[k + 2 : k + 6], 16) for k in range(0, len(run), 6)], [], 0
-    while i < len(units):
-        pair = 0xD800 <= units[i] < 0xDC00 and i + 1 < len(units) and 0xDC00 <= units[i + 1] < 0xE000
-        code = 0x10000 + ((units[i] - 0xD800) << 10) + units[i + 1] - 0xDC00 if pair else units[i]
-        out.append(("�" if 0xD800 <= code < 0xE000 else chr(code), 6 * i, 6 * (i + 1 + pair)))
-        i += 1 + pair
-    return out
-
-
-def _unpercent(run: str) -> list[tuple[str, int, int]]:
-    """Characters of a run of percent codes, each with its place in the run."""
-    data = bytes.fromhex(run.replace("%", ""))
+def _decoded(line: str, letters: bool = False) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """``line`` without percent codes, backslash codes and character references, and the place of each byte in it.
+
+    A code that others make up is read as soon as it is complete, so nested codes of any depth take one pass.
+    Characters beyond one byte become question marks.  ``letters`` also reads codes like a backslash and an n.
+    """
+    out, starts, ends = bytearray(), [], []
+    for i, byte in enumerate(line.encode("latin-1", "replace")):
+        out.append(byte)
+        starts.append(i)
+        ends.append(i)
+        while True:
+            last, size = out[-1], 0
+            if last in _HEX_DIGITS and (out[-3:-2] == b"%" or out[-4:-2] == b"\\x" or out[-6:-4] == b"\\u") or last == 59:
+                if code := _LAST_CODE.search(out, max(0, len(out) - 10)):
+                    digits, number = code.groups()
+                    size = len(out) - code.start()
+                    value = int(digits, 16) if digits else int(number[1:], 16) if number[:1] in b"xX" else int(number)
+            elif letters and last in _LETTERS and out[-2:-1] == b"\\":
+                size, value = 2, _LETTERS[last]
+            if not size:
+                break
+            del out[-size:], starts[len(starts) - size + 1 :], ends[-size:]
+            out.append(value if value < 256 else 63)
+            ends.append(i)
+            if letters and value == 92:  # a backslash that was written as a code begins no other one
+                break
+    return bytes(out), np.array(starts, int), np.array(ends, int)
+
+
+class _Inflated(io.RawIOBase):
+    """The content of zlib data in a file."""
+
+    def __init__(self, file: io.BufferedIOBase):
+        self.file, self.unpacker = file, zlib.decompressobj()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.unpacker.eof:
+            packed = self.unpacker.unconsumed_tail or self.file.read1(1 << 16)
+            out = self.unpacker.decompress(packed, len(buffer))
+            buffer[: len(out)] = out
+            if out or not packed:
+                return len(out)
+        return 0
+
+
+def _opened(file: io.BufferedIOBase) -> io.BufferedIOBase | None:
+    """The content of gzip, zlib, bzip2 or xz data, all members of it; None for anything else."""
+    head = file.peek(6)[:6]
+    if head[:3] == b"\x1f\x8b\x08":
+        return gzip.GzipFile(fileobj=file)
+    if head[:1] == b"\x78" and len(head) > 1 and int.from_bytes(head[:2], "big") % 31 == 0:
+        return io.BufferedReader(_Inflated(file))
+    if head[:3] == b"BZh":
+        return bz2.BZ2File(file)
+    return lzma.LZMAFile(file) if head == b"\xfd7zXZ\x00" else None
+
+
+def _contents(packed: bytes) -> Iterator[str]:
+    """Texts in compressed data, packed any number of times; as far as they go, if damaged.
+
+    The data are read as a stream, so memory does not grow with their unpacked size.  Layers that begin like one
+    around them are taken for data that unpack to themselves.
+    """
+    file, seen, held, more = io.BufferedReader(io.BytesIO(packed)), set(), b"", b""
     try:
-        chars = data.decode()
-    except UnicodeDecodeError:
-        chars = data.decode("latin-1")
-        return [(c, 3 * i, 3 * i + 3) for i, c in enumerate(chars)]
-    ends = np.cumsum([len(c.encode()) for c in chars]).tolist()
-    return [(c, 3 * a, 3 * b) for c, a, b in zip(chars, [0, *ends], ends, strict=False)]
+        while (inner := _opened(file)) is not None and (head := bytes(inner.peek(256)[:256])) not in seen:
+            seen.add(head)
+            file = inner
+    except _DAMAGED:
+        return
+    while seen:
+        try:
+            more = file.read1(1 << 20)
+        except _DAMAGED:
+            more = b""
+        held += more
+        if not more or len(held) >= PIECE_BYTES:
+            yield from (m.group().decode("ascii") for m in _TEXT.finditer(held))
+            held = held[-OVERLAP:]
+        if not more:
+            return
+
+
+def _layers(data: bytes, places: Callable[[int, int], tuple[np.ndarray, np.ndarray]]) -> Iterator[Layer]:
+    """Texts in ``data`` and in compressed data there; ``places`` gives where a range of its bytes comes from.
+
+    What was compressed maps to everything from the start of the compressed data on.
+    """
+    for m in _TEXT.finditer(data):
+        yield Layer(m.group().decode("ascii"), *places(m.start(), m.end()))
+    for m in _PACKED.finditer(data):
+        for text in _contents(data[m.start() :]):
+            starts, ends = places(m.start(), len(data))
+            yield Layer(text, np.broadcast_to(starts[0], len(text)), np.broadcast_to(ends[-1], len(text)))
 
 
-def _rewritten(layer: Layer, pattern: re.Pattern, decode: Callable[[str], list[tuple[str, int, int]]]) -> Iterator[Layer]:
-    """Each line of the layer that holds a match, with all its matches decoded.  No secret spans two lines."""
+def _uncoded(layer: Layer) -> Iterator[Layer]:
+    """What each line of the layer that holds a code says without codes.  No secret spans two lines."""
     position = 0
-    while match := pattern.search(layer.text, position):
+    while match := _CODE.search(layer.text, position):
         begin = layer.text.rfind("\n", 0, match.start()) + 1
-        end = layer.text.find("\n", match.end())
-        end = len(layer.text) if end < 0 else end
-        chars, starts, ends, at = [], [], [], begin
-        for m in pattern.finditer(layer.text, begin, end):
-            plain = np.arange(at, m.start())
-            decoded = decode(m.group())
-            chars += [layer.text[at : m.start()], *[c for c, _, _ in decoded]]
-            starts += [plain, np.array([m.start() + a for _, a, _ in decoded], int)]
-            ends += [plain, np.array([m.start() + b - 1 for _, _, b in decoded], int)]
-            at = m.end()
-        rest = np.arange(at, end)
-        starts, ends = np.concatenate([*starts, rest]), np.concatenate([*ends, rest])
-        yield Layer("".join([*chars, layer.text[at:end]]), layer.starts[starts], layer.ends[ends])
-        position = end + 1
-
-
-def _decompress(data: bytes | memoryview) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; null for anything else."""
-    unpack = None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-        unpack = zlib.decompressobj(47).decompress
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor().decompress
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor(memlimit=LARGEST_LAYER).decompress
-    try:
-        out = unpack(data, LARGEST_LAYER + 1) if unpack else None
-    except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
-        return None
-    return out if out is not None and len(out) <= LARGEST_LAYER else None
+        position = layer.text.find("\n", match.end()) + 1 or len(layer.text) + 1
+        line = layer.text[begin : position - 1]
+        data, starts, ends = _decoded(line)
+        if "\\" in line and _PACKED.search(data):
+            yield from _layers(*_placed(layer, begin, *_decoded(line, letters=True)))
+        yield from _layers(*_placed(layer, begin, data, starts, ends))
+
+
+def _placed(layer: Layer, begin: int, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, Callable]:
+    return data, lambda a, b: (layer.starts[begin + starts[a:b]], layer.ends[begin + ends[a:b]])
 
 
 def _runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -133,11 +189,11 @@ def _runs(text: str) -> Iterator[tuple[bytes, np.ndarray]]:
 
 
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """Texts in Base64 in the layer, compressed any number of times or not at all.
+    """What stands in Base64 in the layer.
 
-    What stands before the encoded text, such as a path, can belong to the same run of digits.  So each run is
-    decoded from its first four digits on: one of these ways meets any start.  Characters of a text that is only
-    Base64 map to the digits that hold them, others to the run from the start of the compressed data.
+    What is written before the encoded text, such as a path, can belong to the same run of digits.  So each run is
+    decoded from its first four digits on: one of these ways meets any start.  Each byte maps to the digits that
+    hold it.
     """
     for run, places in _runs(layer.text):
         for shift in range(4):
@@ -145,21 +201,12 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
             if len(digits) < 19:  # fewer hold no secret
                 break
             digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-            data = binascii.a2b_base64(digits + b"=" * (-len(digits) % 4))
-            for m in _TEXT.finditer(data):
-                text = m.group().decode()
-                after = m.start() + (np.arange(1, len(text) + 1) if text.isascii() else np.cumsum([len(c.encode()) for c in text]))
-                before = np.concatenate([[m.start()], after[:-1]])
-                yield Layer(text, layer.starts[at[before * 4 // 3]], layer.ends[at[(after * 4 + 2) // 3 - 1]])
-            for m in _PACKED.finditer(data):
-                if m.start() % 3 == 0:
-                    inner, seen = _decompress(memoryview(data)[m.start() :]), set()
-                    while inner is not None and (digest := hashlib.sha256(inner).digest()) not in seen:
-                        seen.add(digest)
-                        content, inner = inner, _decompress(inner)
-                    for part in _TEXT.finditer(content) if seen else ():
-                        text = part.group().decode()
-                        yield Layer(text, np.full(len(text), layer.starts[at[m.start() // 3 * 4]]), np.full(len(text), layer.ends[at[-1]]))
+
+            def origin(a: int, b: int, at: np.ndarray = at) -> tuple[np.ndarray, np.ndarray]:
+                byte = np.arange(a, b)
+                return layer.starts[at[byte * 4 // 3]], layer.ends[at[((byte + 1) * 4 + 2) // 3 - 1]]
+
+            yield from _layers(binascii.a2b_base64(digits + b"=" * (-len(digits) % 4)), origin)
 
 
 def all_spans(text: str) -> list[Span]:
@@ -168,23 +215,18 @@ def all_spans(text: str) -> list[Span]:
     Each new layer is scanned and unwrapped in turn, until nothing new appears.  A layer that was seen at
     the same place is not unwrapped again, so that data which unpack to themselves come to an end.
     """
-    found = set(base_spans(text))
-    if "%" in text or "\\" in text or "&#" in text or _BASE64.search(text):
-        whole = np.arange(len(text))
-        work, seen = [Layer(text, whole, whole)], set()
-        while work:
-            layer = work.pop()
-            inner = [*_unpacked(layer)]
-            if "%" in layer.text:
-                inner += _rewritten(layer, _PERCENT, _unpercent)
-            if "\\" in layer.text or "&#" in layer.text:
-                inner += _rewritten(layer, _ESCAPE, _unescape)
-            for new in inner:
-                key = (hashlib.sha256(new.text.encode()).digest(), int(new.starts[0]) if new.text else -1)
-                if new.text and key not in seen:
-                    seen.add(key)
-                    work.append(new)
-                    found |= {(int(new.starts[a]), int(new.ends[b - 1]) + 1, kind) for a, b, kind in base_spans(new.text)}
+    found, seen, whole = set(base_spans(text)), set(), np.arange(len(text))
+    work = [chain(_unpacked(Layer(text, whole, whole)), _uncoded(Layer(text, whole, whole)))]
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hashlib.sha256(layer.text.encode()).digest(), int(layer.starts[0]))
+        if key not in seen:
+            seen.add(key)
+            found |= {(int(layer.starts[a]), int(layer.ends[b - 1]) + 1, kind) for a, b, kind in base_spans(layer.text)}
+            work.append(chain(_unpacked(layer), _uncoded(layer)))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

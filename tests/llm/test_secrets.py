@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import re
+import time
+import zlib
 from urllib.parse import quote
 
+from sealwright.llm import secrets
 from sealwright.llm.secrets import all_spans, secret_report
 
 PATTERNS = {
@@ -63,3 +68,43 @@ def test_base64_over_lines_and_after_a_path():
 
 def test_data_that_unpack_to_themselves_end():
     assert all_spans("A" * 5000 + "%25" * 2000 + "%2525252541") == []
+
+
+def test_compressed_data_under_any_code():
+    secret = b"password=hunter2hunter2"
+    filler = base64.b85encode(hashlib.sha512(b"filler").digest() * 3)
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress):
+        data = pack(filler + b"\n" + secret)
+        forms = {
+            "percent": "".join(f"%{b:02X}" for b in data), "url": quote(data, safe=""), "hex": "".join(f"\\x{b:02x}" for b in data),
+            "python": repr(data), "json": "".join(f"\\u{b:04x}" for b in data), "html": "".join(f"&#{b};" for b in data),
+            "prefixed": base64.b64encode(b"ab" + data).decode(), "twice": quote(quote(base64.b64encode(pack(data)).decode(), safe=""), safe=""),
+        }
+        for name, form in forms.items():
+            spans = [(a, b) for a, b, kind in all_spans(f"é see {form} there") if kind == "assign"]
+            assert spans and all(6 <= a < b for a, b in spans), (pack, name)
+
+
+def test_every_member_of_a_stream_and_all_of_a_large_one(monkeypatch):
+    secret = b"password=hunter2hunter2"
+    members = base64.b64encode(gzip.compress(b"nothing here") + gzip.compress(secret)).decode()
+    assert all_spans(members)
+    damaged = base64.b64encode(gzip.compress(secret + b" " + hashlib.sha512(b"x").digest() * 50)[:-30]).decode()
+    assert all_spans(damaged)
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 1 << 20)
+    for before in (0, (1 << 20) - 10, 200 << 20):
+        assert all_spans(base64.b64encode(gzip.compress(b" " * before + secret + b" " * 100, 1)).decode())
+
+
+def test_nested_codes_take_one_pass():
+    secret = "".join(f"%{ord(c):02x}" for c in "password=hunter2hunter2")
+    nested = {"percent": "%" + "25" * 20_000 + "70" + secret[3:], "backslash": "\\x5c" + "x5c" * 13_000 + "x70" + secret[3:]}
+    for name, text in nested.items():
+        started = time.perf_counter()
+        assert "assign" in {kind for *_, kind in all_spans(text)}, name
+        assert time.perf_counter() - started < 1, name
+
+
+def test_empty_tables_and_repeated_rows(odd_rows):
+    assert secret_report(odd_rows).count() == odd_rows.count()
+    assert secret_report(odd_rows.limit(0)).count() == 0
