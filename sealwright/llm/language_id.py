@@ -146,10 +146,14 @@ def training_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
     The size of the sample doesn't grow with the table.  Each text gives one passage from a place that its id decides.
     """
     labelled = labelled.filter("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # One number for each language, as the model has an output for each: few enough to filter by, without a join.
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return [], []
     chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 40)) / float(1 << 40)
     begin = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
-    chosen = labelled.join(sizes, "lang").filter(chance * F.col("n") < DOCUMENTS_PER_LANGUAGE)
+    size = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
+    chosen = labelled.filter(chance * size < DOCUMENTS_PER_LANGUAGE)
     rows = chosen.select("doc_id", "lang", F.substring("text", begin, F.lit(WINDOW)).alias("part")).filter("part <> ''").collect()
     rows.sort(key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"], r["part"]))
     return [r["part"] for r in rows], [r["lang"] for r in rows]
