@@ -51,8 +51,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Rows are told apart by a stored number, so those without a ``doc_id`` or with a repeated one are taken too.
     """
     rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    copies = mix_sources(rows, id_col="_row").filter("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_row", "_copy", "copies")
+    copies = mix_sources(rows, id_col="_row").filter("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_row", "_copy", "_copies")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
