@@ -17,7 +17,7 @@ from sealwright.llm.words import small_batches
 #: How texts are split before merging; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of up to this many characters are encoded at once; longer ones are halved.
-LEAF_CHARS = 1 << 14
+LEAF_CHARS = 1 << 9
 #: The first window on either side of a joint, in characters; it doubles until it holds a stable place.
 WINDOW_CHARS = 32
 #: White space to every definition of it.

@@ -254,7 +254,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     merged = connected_components(more).select(F.col("id").alias("part"), F.col("component").alias("whole"))
     found = classes.join(joined, F.col("doc_id") == F.col("id"), "left").withColumn("part_id", F.coalesce("component", "doc_id"))
     found = found.join(merged, F.col("part_id") == F.col("part"), "left").select(*equal_sets, F.coalesce("whole", "part_id").alias("component_id"))
-    return sketched.join(found, equal_sets, "left").select(
+    # Stored first, so that Spark can split the join for a text with very many copies.
+    return sketched.join(checkpointed(found), equal_sets, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
     )

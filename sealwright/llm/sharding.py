@@ -114,7 +114,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     free = {r["shard"]: r["free"] for r in _loads(cells, capacity).collect()}  # one row per shard
     ends = [sum(free[s] for s in range(k + 1)) for k in range(shards)]
     placed = cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"), F.sum("n").alias("copies"))
-    linked = rows.join(placed, "group", "left")
+    linked = rows.join(checkpointed(placed), "group", "left")  # stored, so that Spark can split it for a common text
     buckets = F.greatest(F.lit(1), F.ceil(F.coalesce("copies", F.lit(total)) / ROWS_PER_BUCKET))
     key = F.when(F.col("copies").isNotNull(), F.col("group"))
     linked = checkpointed(linked.withColumn("group", key))
