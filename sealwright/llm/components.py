@@ -15,11 +15,10 @@ LINKS_PER_TASK = 500_000
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's larger (or not larger) neighbours to the smallest node around it.
 
-    ``edges`` has ``a > b``.  Minima are combined before the shuffle.  They are stored before they are joined: only
-    then can Spark split the join for a node with very many neighbours.
+    ``edges`` has ``a > b``.  Minima are combined before the shuffle.
     """
     around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
-    least = checkpointed(around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")))
+    least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
     joined = around.join(least, "a")
     if larger:
         tied = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
