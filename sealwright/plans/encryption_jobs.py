@@ -146,9 +146,8 @@ def verify_sample_round_trip(
     """Encrypt the source into a stored Parquet folder, then open a uniform sample of its envelopes."""
     master_keys, ref = _key(spark, folder, reference)
     keys.check_key(master_keys, ref)
-    path = scratch.fresh_folder(spark, "verified-load")
-    encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref).write.parquet(path)
-    return encryption.verify_sample(spark.read.parquet(path), master_keys, ref, sample_size)
+    stored = scratch.stored(encryption.encrypt_column(table(spark, folder, SOURCE), master_keys, ref), "verified-load")
+    return encryption.verify_sample(stored, master_keys, ref, sample_size)
 
 
 def decrypt_target(spark: SparkSession, folder: str, reference: str | None = None) -> DataFrame:

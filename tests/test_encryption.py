@@ -215,3 +215,13 @@ def test_opening_an_envelope_decodes_it_once(spark, master_keys):
         encryption.rewrap_column(stored, master_keys, old, new),
     ):
         assert opened._jdf.queryExecution().optimizedPlan().toString().count("unbase64(") == 1
+
+
+def test_a_sample_is_drawn_without_sorting_the_table(spark, master_keys, key_ref):
+    df = spark.range(2000).select(F.when(F.col("id") % 4 > 0, F.col("id").cast("string")).alias("id"))
+    sealed = scratch.stored(encryption.encrypt_column(df, master_keys, key_ref), "sampled")
+    wrong = sealed.withColumn("id", F.concat("id", F.lit("x")))
+    for rows, size, found in ((sealed, 100, (100, 0)), (wrong, 100, (100, 100)), (sealed, 5000, (1500, 0))):
+        checked = encryption.verify_sample(rows, master_keys, key_ref, size)
+        assert tuple(checked.first()) == found
+        assert "Sort [" not in checked._jdf.queryExecution().executedPlan().toString()
