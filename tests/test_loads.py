@@ -247,3 +247,15 @@ def test_rotated_envelopes_open_under_the_new_key_alone(spark, small, master_key
     opened = encryption.decrypt_column(rotated, master_keys, new)
     assert rows_equal(opened.select("decrypted_id", "name", "birthdate").collect(), source(spark, small).collect())[0]
     assert {r[0] for r in encryption.decrypt_column(rotated, master_keys, old).select("status").distinct().collect()} == {"null", "key_error"}
+
+
+def test_envelopes_are_stored_packed_unless_the_table_says_otherwise(spark, small, master_keys, key_ref):
+    folder = scratch.fresh_folder(spark, "packed")
+    loads.encrypt_parquet(source(spark, small), master_keys, key_ref, folder)
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(folder).inputFiles())
+    target, own = fresh_target(spark), fresh_target(spark) + "_gz"
+    spark.sql(f"CREATE TABLE {own} ({DDL}) USING parquet OPTIONS (compression 'gzip')")
+    for name, ending in ((target, ".zstd.parquet"), (own, ".gz.parquet")):
+        loads.encrypt_table(source(spark, small), master_keys, key_ref, name)
+        assert all(f.endswith(ending) for f in spark.table(name).inputFiles())
+    assert "Storage Properties" not in tables.table_details(spark, target) or "zstd" not in tables.table_details(spark, target)["Storage Properties"]
