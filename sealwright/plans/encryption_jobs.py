@@ -8,7 +8,7 @@ no shuffle except where a report needs a global count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sealwright import keys, service
@@ -76,12 +76,21 @@ def randomization_report(spark: SparkSession, folder: str, reference: str | None
     stored = loads.encrypt_parquet(table(spark, folder, SOURCE), *_key(spark, folder, reference), scratch.fresh_folder(spark, "randomness"))
     decoded = env.strict_base64_decode(F.col("encrypted_id"))
     sealed = stored.filter("encrypted_id is not null").withColumn("iv", env.iv_part(decoded, env.wrapped_length(decoded)))
-    ivs = sealed.groupBy("iv").agg(F.count(F.lit(1)).alias("n"))
-    alike = sealed.join(ivs.filter("n > 1"), "iv", "left_semi").agg(F.count_distinct("encrypted_id"))
-    ids = stored.agg(F.count_distinct("id"))
-    return ivs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("single"), F.count(F.lit(1)).alias("ivs")).select(
-        ids.scalar().alias("n_ids"), F.col("n").alias("n_envelopes"), (F.col("single") + alike.scalar()).alias("n_distinct_envelopes"), F.col("ivs").alias("n_distinct_ivs")
-    )
+    return stored.agg(F.count_distinct("id").alias("n_ids")).join(distinct_envelopes(sealed))
+
+
+def distinct_envelopes(sealed: DataFrame) -> DataFrame:
+    """One row: ``n_envelopes, n_distinct_envelopes, n_distinct_ivs`` of a stored table with ``encrypted_id`` and its ``iv``.
+
+    The IVs that occur twice are stored first; if they are few, as they should be, no envelope is shuffled.
+    """
+    seen = Observation("ivs")
+    totals = F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("single"), F.count(F.lit(1)).alias("ivs")
+    ivs = sealed.groupBy("iv").agg(F.count(F.lit(1)).alias("n")).observe(seen, *totals)
+    repeated = scratch.stored(ivs.filter("n > 1").select("iv"), "repeated-ivs")
+    alike = sealed.join(repeated, "iv", "left_semi").agg(F.count_distinct("encrypted_id").alias("alike"))
+    n, single, distinct = (F.lit(seen.get[name]).cast("bigint") for name in ("n", "single", "ivs"))
+    return alike.select(n.alias("n_envelopes"), (single + F.col("alike")).alias("n_distinct_envelopes"), distinct.alias("n_distinct_ivs"))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from sealwright import keys
 from sealwright.functions import envelope as env
 from sealwright.operators import encryption
+from sealwright.plans import encryption_jobs
 from sealwright.plans.common import usable_key_ids
 from sealwright.sources import scratch
 
@@ -217,6 +218,15 @@ def test_opening_an_envelope_decodes_it_once(spark, master_keys):
         assert opened._jdf.queryExecution().optimizedPlan().toString().count("unbase64(") == 1
 
 
+def test_envelopes_are_compared_where_an_iv_repeats(spark):
+    rows = [("a", b"1"), ("a", b"1"), ("b", b"1"), ("c", b"2"), ("d", b"3"), ("d", b"3")]
+    sealed = scratch.stored(spark.createDataFrame(rows, "encrypted_id string, iv binary"), "ivs")
+    found = encryption_jobs.distinct_envelopes(sealed)
+    assert tuple(found.first()) == (6, 4, 3)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert tuple(encryption_jobs.distinct_envelopes(sealed.limit(0)).first()) == (0, 0, 0)
+
+
 def test_a_sample_is_drawn_without_sorting_the_table(spark, master_keys, key_ref):
     df = spark.range(2000).select(F.when(F.col("id") % 4 > 0, F.col("id").cast("string")).alias("id"))
     sealed = scratch.stored(encryption.encrypt_column(df, master_keys, key_ref), "sampled")
