@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from sealwright.sources import scratch
 
-#: From the finest to the coarsest, with the first day of a date's period.
+#: Periods longer than a day, from the finest to the coarsest, with the first day of a date's period.
 PERIODS = {
-    "day": "birthdate",
     "month": "trunc(birthdate, 'month')",
     "year": "trunc(birthdate, 'year')",
     "decade": "make_date(year(birthdate) - pmod(year(birthdate), 10), 1, 1)",
@@ -46,13 +45,14 @@ def generalized_birthdates(df: DataFrame, least: int = 5, id_column: str = "id")
     under the same rule, then by year and by decade.  Both columns are NULL for rows left after that and without a
     birthdate.
 
-    What is joined has one row for each period that qualifies, whatever the number of rows of ``df``; it is stored
-    first, so that Spark can split the join for a very common date.
+    What is joined has one row for each date or period, whatever the number of rows of ``df``.  It is stored first, so
+    that Spark knows how small it is and need not shuffle ``df``.
     """
     scratch.ensure_checkpoint_dir(df.sparkSession)
-    left = df.filter("birthdate is not null").select("birthdate", F.col(id_column).alias("id")).distinct().checkpoint()
-    days = left.select("birthdate").distinct()
-    chosen = F.lit(None).cast("struct<level:string,period_start:date>")
+    dated = df.filter("birthdate is not null").select("birthdate", F.col(id_column).alias("id"))
+    days = scratch.stored(dated.groupBy("birthdate").agg(F.count_distinct("id").alias("k")), "dates")
+    left = dated.join(days.filter(F.col("k") < least), "birthdate", "left_semi").distinct().checkpoint()
+    chosen = F.when(F.col("k") >= least, F.struct(F.lit("day").alias("level"), F.col("birthdate").alias("period_start")))
     for level, start in PERIODS.items():
         found = left.withColumn("start", F.expr(start)).groupBy("start").agg(F.count_distinct("id").alias("k")).filter(F.col("k") >= least)
         found = found.select(F.col("start").alias(f"_{level}")).checkpoint()
@@ -60,6 +60,6 @@ def generalized_birthdates(df: DataFrame, least: int = 5, id_column: str = "id")
         left = left.join(found, period, "left_anti")
         days = days.join(found, period, "left")
         chosen = F.coalesce(chosen, F.when(F.col(f"_{level}").isNotNull(), F.struct(F.lit(level).alias("level"), F.col(f"_{level}").alias("period_start"))))
-    levels = days.select(F.col("birthdate").alias("_birthdate"), chosen.alias("_chosen")).checkpoint()
+    levels = scratch.stored(days.select(F.col("birthdate").alias("_birthdate"), chosen.alias("_chosen")), "levels")
     others = [c for c in df.columns if c != "birthdate"]
     return df.join(levels, F.col("birthdate") == F.col("_birthdate"), "left").select(*others, "_chosen.level", "_chosen.period_start")

@@ -29,12 +29,6 @@ from sealwright.sources import scratch
 log = logging.getLogger(__name__)
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = scratch.fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def linked_counts(orders: DataFrame, inserts: DataFrame) -> DataFrame:
     """Per pseudonym: its orders, its distinct inserts however often delivered, and the first insert's time.
 
@@ -54,7 +48,7 @@ def link_by_pseudonym(spark: SparkSession, folder: str) -> DataFrame:
     """Write orders and inserts with a keyed pseudonym in place of the id, and count both per customer."""
     master_keys = table(spark, folder, KEY_CATALOG)
     ref = usable_key_ids(master_keys)[0]
-    released = [_stored(pseudonyms.pseudonymize(table(spark, folder, name), master_keys, ref), f"{name}-pseudonyms") for name in (SOURCE, INSERTS)]
+    released = [scratch.stored(pseudonyms.pseudonymize(table(spark, folder, name), master_keys, ref), f"{name}-pseudonyms") for name in (SOURCE, INSERTS)]
     return linked_counts(*released)
 
 
@@ -68,7 +62,7 @@ def generalized_release(spark: SparkSession, folder: str) -> DataFrame:
     master_keys = table(spark, folder, KEY_CATALOG)
     coarse = privacy.generalized_birthdates(table(spark, folder, SOURCE).select("id", "birthdate"))
     sealed = encryption.encrypt_column(coarse, master_keys, usable_key_ids(master_keys)[0], keep_plaintext=False)
-    return _stored(sealed.select("encrypted_id", "level", "period_start"), "release")
+    return scratch.stored(sealed.select("encrypted_id", "level", "period_start"), "release")
 
 
 def customer_data_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +83,6 @@ def customer_data_map(spark: SparkSession, folder: str) -> DataFrame:
     held = rows[0]
     for more in rows[1:]:
         held = held.unionByName(more)
-    out = _stored(held.filter("id is not null").groupBy("id", "store").agg(F.count(F.lit(1)).alias("n_records")), "data-map")
+    out = scratch.stored(held.filter("id is not null").groupBy("id", "store").agg(F.count(F.lit(1)).alias("n_records")), "data-map")
     log.info("archive rows that could not be opened: %d", seen.get["n_unopened"])
     return out

@@ -15,6 +15,7 @@ from sealwright.functions import digest
 from sealwright.operators import encryption, privacy, reuse
 from sealwright.plans import loads, releases
 from sealwright.plans.common import usable_key_ids
+from sealwright.sources import scratch
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -130,3 +131,9 @@ def test_data_map_counts_every_store(spark, folder):
     archived = {k: n for k, n in found.items() if k[1] == "user_order_archive"}
     assert {k: n for k, n in found.items() if k not in archived} == {k: n for k, n in expected.items() if k[0] is not None}
     assert 0 < sum(archived.values()) <= read(spark, folder, "user_order_archive").count()
+
+
+def test_a_release_does_not_shuffle_its_rows_by_birthdate(spark):
+    days = spark.range(300).selectExpr("string(id) as id", "date_add(date'1990-01-01', int(id % 50)) as birthdate")
+    stored = scratch.stored(days, "days")
+    assert "SortMergeJoin" not in privacy.generalized_birthdates(stored)._jdf.queryExecution().executedPlan().toString()
