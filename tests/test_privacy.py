@@ -83,6 +83,30 @@ def test_refresh_reuses_every_envelope_it_can(spark, folder, master_keys, key_re
     assert fresh.filter("id is null and encrypted_id is not null").count() == 0
 
 
+def test_rows_meet_their_envelopes_in_one_shuffle(spark, capsys, tmp_path):
+    """Of ids with few rows; the names and envelopes are made up.  Key i has i % 4 envelopes for 2 rows."""
+    spark.range(4000).selectExpr("cast(id % 2000 as string) as id", "concat('name ', id) as name").write.parquet(str(tmp_path / "rows"))
+    spark.range(2000).selectExpr("cast(id as string) as id", "explode(sequence(0, 3)) as i").filter("i < id % 4").selectExpr("id", "concat(id, '/', i) as __sw_stored").write.parquet(str(tmp_path / "envelopes"))
+    rows, envelopes = (spark.read.parquet(str(tmp_path / name)) for name in ("rows", "envelopes"))
+    paired = reuse.paired_together(rows, envelopes, "id")
+    paired.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = defaultdict(list)
+    for r in paired.collect():
+        found[r["id"]].append(r["__sw_stored"])
+    taken = {i: [e for e in got if e] for i, got in found.items()}
+    assert len(found) == 2000 and all(len(got) == 2 for got in found.values())
+    assert all(len(set(e)) == len(e) == min(2, int(i) % 4) and all(x.startswith(f"{i}/") for x in e) for i, e in taken.items())
+
+
+def test_refresh_shuffles_names_once_for_most_rows(spark, small, master_keys, key_ref, capsys):
+    """Rows of very common ids may move more often; they are read apart from the others."""
+    stored = read(spark, small, "user_order_encrypted")
+    reuse.reuse_envelopes(read(spark, small, "user_order"), stored, master_keys, key_ref).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") == 1 and "LeftAnti" in plan and "LeftSemi" in plan
+
+
 def test_numbers_have_no_gaps_in_a_common_key(spark, tmp_path):
     spark.range(0, 6000, 1, 7).selectExpr("if(id % 3 = 0, null, if(id % 3 = 1, 'hot', cast(id % 50 as string))) as k", "id % 4 as v").write.parquet(str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))
