@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sealwright.operators.inspection import approx_heavy_hitters
+from sealwright.operators.inspection import approx_heavy_hitters, count_missing
 from sealwright.plans.inserts import arrival_lag
 from sealwright.sources.tables import preflight
 
@@ -29,3 +29,11 @@ def test_redelivered_inserts_count_once_a_batch(spark):
     )
     found = sorted(tuple(r) for r in arrival_lag(inserts).collect())
     assert found == [(1, 2, 1, 0, 0, 10.0), (2, 3, 2, 1, 2, 7300.0), (4, 1, 1, 1, 0, 1.0), (5, 1, 0, 0, 0, 2.0)]
+
+
+def test_missing_rows_are_counted_in_one_grouping_of_both_tables(spark):
+    source = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), (None, 2), (None, 2), ("b", None), ("c", 3)], "id string, n int")
+    target = spark.createDataFrame([("a", 1), (None, 2), (None, 2), ("b", None), ("d", None), ("d", None)], "id string, n int")
+    counts = [count_missing(*tables, ["id", "n"]) for tables in ((source, target), (target, source), (source, source))]
+    assert counts[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [c.collect() for c in counts] == [[(3,)], [(2,)], [(0,)]]
